@@ -67,10 +67,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete snapshot of a versioned stage."""
-    versions = _versions(spark, path)
-    return f"{path.rstrip('/')}/v={versions[-1]:06d}" if versions else None
+def latest_version_path(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete snapshot (numbered below ``before`` when given)."""
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    return version_path(path, versions[-1]) if versions else None
+
+
+def version_path(path: str, version: int) -> str:
+    """Folder of snapshot ``version`` of a versioned stage."""
+    return f"{path.rstrip('/')}/v={version:06d}"
 
 
 def save_version(df: DataFrame, path: str) -> str:
@@ -78,7 +83,7 @@ def save_version(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     versions = _versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 1
-    target = f"{path.rstrip('/')}/v={nxt:06d}"
+    target = version_path(path, nxt)
     save_stage(df, target)
     return target
 
