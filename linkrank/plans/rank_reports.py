@@ -21,6 +21,7 @@ from linkrank.operators.rank import (
     rank_step,
 )
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, TEN_STEP_RANKS_CTES, rank_steps_cte
+from linkrank.operators.walks import random_walk_ranks
 from linkrank.plans.runs import dump_ranks, prepare_lines
 from linkrank.sources.ranking_file import parse_ranking_lines
 from linkrank.sources.scratch import cut_lineage, fresh_folder
@@ -277,3 +278,16 @@ def approx_rank_quantiles(spark: SparkSession, table_dir: str, accuracy: int = 1
         F.posexplode("v").alias("i", "rank")
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "rank")
 
+
+
+def approx_rank_random_walks(spark: SparkSession, table_dir: str, walkers: int = 32) -> DataFrame:
+    """Fast approximate ranks from simulated damped random walks: ``title, rank``.
+
+    Estimates the update's fixed point (see ``operators.walks``); with
+    ``walkers`` walks per page the error of a page's rank shrinks like
+    ``1 / sqrt(walkers * rank)``.
+    """
+    run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
+    ranks = cut_lineage(random_walk_ranks(run.graph, walkers=walkers))
+    run.release()
+    return ranks
