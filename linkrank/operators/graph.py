@@ -20,6 +20,21 @@ from linkrank.functions.markup import checked_title_of, link_targets, title_of
 SUMMARY_COLUMNS = ["title", "target", "n"]
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spreads an input with fewer partitions than cores over all of them.
+
+    Link extraction is CPU-bound (a regular expression over every line), so
+    a corpus stored in one or two large splits would parse on one or two
+    cores. Inputs with at least as many partitions as cores (any corpus on a
+    cluster) are left alone, so this never adds a shuffle at scale.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def link_summary(lines: DataFrame, id_col: str | None = None, strict: bool = True) -> DataFrame:
     """``title, target, n`` summary of a corpus (see the module docstring).
 
@@ -29,7 +44,8 @@ def link_summary(lines: DataFrame, id_col: str | None = None, strict: bool = Tru
     value = F.col("value")
     where = F.col(id_col) if id_col else None
     title = checked_title_of(value, where) if strict else F.coalesce(title_of(value), F.lit(""))
-    parsed = lines.where(F.length(value) > 0).select(title.alias("title"), value)
+    lines = spread_for_parsing(lines.where(F.length(value) > 0))
+    parsed = lines.select(title.alias("title"), value)
     # Each line emits its link targets plus one null marker that counts the line.
     targets = F.when(F.length("title") > 0, link_targets(value)).otherwise(F.array().cast("array<string>"))
     marked = F.concat(targets, F.array(F.lit(None).cast("string")))

@@ -22,6 +22,10 @@ possible and no single key can overload one task:
   buckets (one small, page-sized shuffle), joined to the edges in place,
   summed per target with map-side partial aggregation (so a hub target
   receives at most one row per map task), and joined back to the pages.
+* The step's joins are pinned to shuffled hash joins. Their persisted sides
+  are already partitioned on the join key, so no side moves; without the
+  hint Spark would re-broadcast a small page table at every step, and a
+  large one would need sorting for a merge join.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import page_links, page_table
+from linkrank.operators.graph import page_links
 from linkrank.sources.scratch import cut_lineage
 
 DAMPING = 0.85
@@ -52,11 +56,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass
 class RankGraph:
-    """Persisted, co-partitioned pages and edges of one link graph."""
+    """Persisted, co-partitioned pages and edges of one link graph.
+
+    ``total_lines`` is the corpus's non-empty line count N (blank-title
+    lines included), which sets the starting rank.
+    """
 
     pages: DataFrame
     edges: DataFrame
     salted: bool = False
+    total_lines: int = 0
 
     @property
     def edge_keys(self) -> list[str]:
@@ -72,35 +81,58 @@ def prepare_rank_graph(
     targets_per_bucket: int = TARGETS_PER_BUCKET,
     max_fanout: int = MAX_FANOUT,
 ) -> RankGraph:
-    """Builds the persisted page and edge tables from a link summary."""
+    """Builds the persisted page and edge tables from a link summary.
+
+    One job materialises the page table and reads back two numbers: the
+    line count N and how many pages must be split into buckets.
+    """
     spark = summary.sparkSession
     parts = shuffle_partitions(spark)
+    is_link = F.col("target").isNotNull()
     fanout = F.least(
         F.lit(max_fanout),
         F.greatest(F.lit(1), F.ceil(F.col("distinct_targets") / F.lit(targets_per_bucket))),
     ).cast("int")
-    pages = (
-        page_table(summary)
-        .select("title", F.col("out_degree").cast("long").alias("out_degree"), fanout.alias("fanout"))
+    titles = (
+        summary.groupBy("title")
+        .agg(
+            F.sum(F.when(~is_link, F.col("n")).otherwise(F.lit(0))).cast("long").alias("lines"),
+            F.sum(F.when(is_link, F.col("n")).otherwise(F.lit(0))).cast("long").alias("out_degree"),
+            F.count("target").alias("distinct_targets"),
+        )
+        .select("title", "lines", "out_degree", fanout.alias("fanout"))
         .repartition(parts, "title")
         .persist()
     )
+    is_page = F.length("title") > 0
+    stats = titles.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("total"),
+        F.sum(F.when(is_page & (F.col("fanout") > 1), 1).otherwise(0)).alias("hot"),
+    ).first()
+    total, hot_pages = int(stats["total"]), int(stats["hot"] or 0)
+    pages = titles.where(is_page).select("title", "out_degree", "fanout")
     links = page_links(summary)
-    hot = pages.where(F.col("fanout") > 1).select(F.col("title").alias("hot_title"), "fanout")
-    hot_pages = hot.count()
     if hot_pages == 0:
         # No page needs splitting: edges are partitioned by source alone.
         edges = links.select("src", F.lit(0).alias("salt"), "dst", F.col("n").cast("long").alias("n"))
-        edges = edges.repartition(parts, "src").persist()
-        return RankGraph(pages=pages, edges=edges, salted=False)
+        edges = _materialised(edges.repartition(parts, "src").persist())
+        return RankGraph(pages=pages, edges=edges, salted=False, total_lines=total)
+    hot = pages.where(F.col("fanout") > 1).select(F.col("title").alias("hot_title"), "fanout")
     side = F.broadcast(hot) if hot_pages <= MAX_BROADCAST_HOT_PAGES else hot
     salted = links.join(side, links["src"] == side["hot_title"], "left").withColumn(
         "salt",
         F.when(F.col("fanout").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout"))).cast("int"),
     )
     edges = salted.select("src", "salt", "dst", F.col("n").cast("long").alias("n"))
-    edges = edges.repartition(parts, "src", "salt").persist()
-    return RankGraph(pages=pages, edges=edges, salted=True)
+    edges = _materialised(edges.repartition(parts, "src", "salt").persist())
+    return RankGraph(pages=pages, edges=edges, salted=True, total_lines=total)
+
+
+def _materialised(cached: DataFrame) -> DataFrame:
+    # A cached adaptive plan reports its partitioning only once it has run;
+    # until then every step would shuffle the edges again.
+    cached.count()
+    return cached
 
 
 def initial_ranks(graph: RankGraph, total_lines: int) -> DataFrame:
@@ -111,7 +143,7 @@ def initial_ranks(graph: RankGraph, total_lines: int) -> DataFrame:
 
 def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``src, salt, share``: each linking page's rank split per occurrence, per bucket."""
-    joined = ranks.join(graph.pages, "title").where(F.col("out_degree") > 0)
+    joined = ranks.join(graph.pages.hint("shuffle_hash"), "title").where(F.col("out_degree") > 0)
     share = (F.col("rank") / F.col("out_degree")).alias("share")
     if not graph.salted:
         return joined.select(F.col("title").alias("src"), share)
@@ -125,7 +157,7 @@ def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 def edge_contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``src, dst, n, contribution``: rank each distinct link passes on."""
     shares = page_shares(graph, ranks)
-    return graph.edges.join(shares, graph.edge_keys).select(
+    return graph.edges.join(shares.hint("shuffle_hash"), graph.edge_keys).select(
         "src", "dst", "n", (F.col("n") * F.col("share")).alias("contribution")
     )
 
@@ -142,7 +174,7 @@ def known_page_inbound(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     their rank is lost.
     """
     inbound = inbound_totals(graph, ranks).withColumnRenamed("dst", "title")
-    return graph.pages.select("title").join(inbound, "title", "left").select(
+    return graph.pages.select("title").join(inbound.hint("shuffle_hash"), "title", "left").select(
         "title", F.coalesce(F.col("inbound"), F.lit(0.0)).alias("inbound")
     )
 
@@ -163,19 +195,33 @@ def iterate_ranks(
     ranks: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 1,
     on_step=None,
 ) -> DataFrame:
-    """Applies ``iterations`` updates; the result is checkpointed.
-
-    Lineage is cut every ``checkpoint_every`` steps so plans stay small and a
-    lost executor replays at most that many steps. ``on_step(i, ranks)`` is
-    called after each step, for jobs that save or trace every state.
+    """Applies ``iterations`` updates and returns the final ranks.
+
+    Every step's ranks are cached and materialised before the next step is
+    planned, so each step is one short plan (cheap to plan, and the same
+    generated code every time) that reads the previous state in place,
+    partitioned like the page table. The cache is only an accelerator: a
+    lost block is recomputed from lineage, and lineage is cut on storage
+    every ``checkpoint_every`` steps and after the last, so recovery replays
+    at most that many steps. ``checkpoint_every=0`` leaves saving to
+    ``on_step(i, ranks)``, which is called after each step and may return a
+    replacement frame (for jobs that save every state).
     """
+    cached: DataFrame | None = None
     for step in range(1, iterations + 1):
-        ranks = rank_step(graph, ranks, damping)
-        if step % checkpoint_every == 0 or step == iterations:
-            ranks = cut_lineage(ranks)
+        nxt = rank_step(graph, ranks, damping)
+        if checkpoint_every and (step % checkpoint_every == 0 or step == iterations):
+            nxt = cut_lineage(nxt)
+        else:
+            nxt = nxt.persist()
+            nxt.count()
+        if cached is not None:
+            cached.unpersist()
+        cached = nxt if nxt.storageLevel.useMemory or nxt.storageLevel.useDisk else None
+        ranks = nxt
         if on_step is not None:
             ranks = on_step(step, ranks) or ranks
     return ranks

@@ -32,7 +32,7 @@ from linkrank.plans.corpus_sql import SIG12, TEN_STEP_RANKS_CTES
 from linkrank.plans.runs import dump_ranks, rank_lines
 from linkrank.sources.ranking_file import write_ranking_file
 from linkrank.sources.scratch import cut_lineage, fresh_folder
-from linkrank.sources.stages import COUNT_SCHEMA, load_stage, save_stage
+from linkrank.sources.stages import load_stage, save_stage
 from linkrank.sources.tables import load_table
 
 SUMMARY_STAGE_SCHEMA = "title string, target string, n bigint"
@@ -57,9 +57,8 @@ def rank_corpus_job(spark: SparkSession, lines: DataFrame, work_dir: str, iterat
     save_stage(link_summary(lines, id_col=id_col), links_stage)
     summary = load_stage(spark, links_stage, SUMMARY_STAGE_SCHEMA)
     save_stage(line_count(summary), count_stage)
-    total = int(load_stage(spark, count_stage, COUNT_SCHEMA).first()["total"])
     graph = prepare_rank_graph(summary)
-    ranks = iterate_ranks(graph, initial_ranks(graph, total), iterations)
+    ranks = iterate_ranks(graph, initial_ranks(graph, graph.total_lines), iterations)
     graph.release()
     order = best_first(tolerant=True)
     write_ranking_file(ranks, f"{work_dir}/ranking", order)

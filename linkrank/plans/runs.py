@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import line_count, link_summary, summary_from_adjacency
+from linkrank.operators.graph import link_summary, summary_from_adjacency
 from linkrank.operators.rank import (
     DAMPING,
     ITERATIONS,
@@ -37,17 +37,15 @@ class RankRun:
         self.graph.release()
 
 
-def summarise(lines: DataFrame, id_col: str | None = None) -> tuple[DataFrame, int]:
-    """Materialised link summary of ``lines`` and its non-empty line count."""
-    summary = cut_lineage(link_summary(lines, id_col=id_col))
-    total = line_count(summary).first()["total"]
-    return summary, int(total)
-
-
 def prepare_lines(lines: DataFrame, id_col: str | None = None) -> RankRun:
-    """Parses a corpus and builds its rank graph, without iterating."""
-    summary, total = summarise(lines, id_col=id_col)
-    return RankRun(summary=summary, graph=prepare_rank_graph(summary), total=total)
+    """Parses a corpus and builds its rank graph, without iterating.
+
+    The link summary is written once under the checkpoint folder; the page
+    and edge tables are derived from it.
+    """
+    summary = cut_lineage(link_summary(lines, id_col=id_col))
+    graph = prepare_rank_graph(summary)
+    return RankRun(summary=summary, graph=graph, total=graph.total_lines)
 
 
 def rank_lines(

@@ -39,10 +39,21 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the checkpoint folder and returns a frame reading it.
+    """Writes ``df`` as a Parquet table under the checkpoint folder and reads it back.
 
     Used between iterations and before results are shared by several
-    consumers, so lost executors never force a replay of the whole history.
+    consumers, so a lost executor never forces a replay of the whole
+    history. One write job does it (``checkpoint()`` needs a count and a
+    write). The frame read back keeps neither the hash partitioning nor the
+    order of partitions; use :func:`ordered_checkpoint` where that matters.
     """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ordered_checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps partitions and their order (``checkpoint()``)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
