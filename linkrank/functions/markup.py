@@ -85,7 +85,7 @@ def checked_title_of(value: Column, where: Column | None = None) -> Column:
 def has_extra_title(value: Column) -> Column:
     """True when another ``<title>`` follows the first ``</title>``."""
     after_close = _title_close_at(value) + F.lit(len(TITLE_CLOSE))
-    return F.call_function("locate", F.lit(TITLE_OPEN), value, after_close) > 0
+    return has_title_tags(value) & (F.call_function("locate", F.lit(TITLE_OPEN), value, after_close) > 0)
 
 
 def link_targets(value: Column) -> Column:

@@ -203,10 +203,11 @@ def iterate_ranks(
     Every step's ranks are cached and materialised before the next step is
     planned, so each step is one short plan (cheap to plan, and the same
     generated code every time) that reads the previous state in place,
-    partitioned like the page table. The cache is only an accelerator: a
-    lost block is recomputed from lineage, and lineage is cut on storage
-    every ``checkpoint_every`` steps and after the last, so recovery replays
-    at most that many steps. ``checkpoint_every=0`` leaves saving to
+    partitioned like the page table. Lineage is cut on storage every
+    ``checkpoint_every`` steps and after the last; in between, states are
+    cached, a lost block is recomputed from lineage, and plans grow by one
+    step each, so keep ``checkpoint_every`` small (the default cuts every
+    step, which costs one write per step). ``checkpoint_every=0`` leaves saving to
     ``on_step(i, ranks)``, which is called after each step and may return a
     replacement frame (for jobs that save every state).
     """
