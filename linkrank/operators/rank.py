@@ -30,13 +30,14 @@ possible and no single key can overload one task:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import page_links
-from linkrank.sources.scratch import cut_lineage
+from linkrank.sources.scratch import fresh_folder
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -190,6 +191,22 @@ def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> D
     return known_page_inbound(graph, ranks).select("title", damped("inbound", damping).alias("rank"))
 
 
+def save_state(ranks: DataFrame) -> DataFrame:
+    """Writes a rank state as a table bucketed by title and reads it back.
+
+    The table lives under the checkpoint folder, so the state survives lost
+    executors and the plan of the next step starts from it. Bucketing by
+    title with as many buckets as shuffle partitions makes the read-back
+    partitioned exactly like the page table, so the next step joins it in
+    place instead of shuffling the rank vector again.
+    """
+    spark = ranks.sparkSession
+    name = f"linkrank_state_{uuid.uuid4().hex[:16]}"
+    path = fresh_folder(spark, "state")
+    ranks.write.bucketBy(shuffle_partitions(spark), "title").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def iterate_ranks(
     graph: RankGraph,
     ranks: DataFrame,
@@ -200,28 +217,19 @@ def iterate_ranks(
 ) -> DataFrame:
     """Applies ``iterations`` updates and returns the final ranks.
 
-    Every step's ranks are cached and materialised before the next step is
-    planned, so each step is one short plan (cheap to plan, and the same
-    generated code every time) that reads the previous state in place,
-    partitioned like the page table. Lineage is cut on storage every
-    ``checkpoint_every`` steps and after the last; in between, states are
-    cached, a lost block is recomputed from lineage, and plans grow by one
-    step each, so keep ``checkpoint_every`` small (the default cuts every
-    step, which costs one write per step). ``checkpoint_every=0`` leaves saving to
-    ``on_step(i, ranks)``, which is called after each step and may return a
-    replacement frame (for jobs that save every state).
+    Each step's ranks are saved with :func:`save_state` (a bucketed table on
+    the checkpoint folder): a lost executor replays at most one step, each
+    step is one short plan (cheap to plan, same generated code every time),
+    and the saved state is already partitioned like the page table, so the
+    only shuffle of a step is the per-target sum. ``checkpoint_every=0``
+    leaves saving to ``on_step(i, ranks)``, which is called after each step
+    and may return a replacement frame (for jobs that save every state in
+    their own format).
     """
-    cached: DataFrame | None = None
     for step in range(1, iterations + 1):
         nxt = rank_step(graph, ranks, damping)
         if checkpoint_every and (step % checkpoint_every == 0 or step == iterations):
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist()
-            nxt.count()
-        if cached is not None:
-            cached.unpersist()
-        cached = nxt if nxt.storageLevel.useMemory or nxt.storageLevel.useDisk else None
+            nxt = save_state(nxt)
         ranks = nxt
         if on_step is not None:
             ranks = on_step(step, ranks) or ranks

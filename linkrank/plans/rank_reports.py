@@ -19,6 +19,7 @@ from linkrank.operators.rank import (
     initial_ranks,
     iterate_ranks,
     rank_step,
+    save_state,
 )
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, TEN_STEP_RANKS_CTES, rank_steps_cte
 from linkrank.operators.walks import random_walk_ranks
@@ -34,10 +35,10 @@ def _dump(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _all_states(graph: RankGraph, start: DataFrame, iterations: int) -> list[DataFrame]:
-    """States 0..iterations, each checkpointed."""
-    states = [cut_lineage(start)]
+    """States 0..iterations, each saved (see ``save_state``)."""
+    states = [save_state(start)]
     for _ in range(iterations):
-        states.append(cut_lineage(rank_step(graph, states[-1])))
+        states.append(save_state(rank_step(graph, states[-1])))
     return states
 
 
@@ -158,12 +159,12 @@ def rank_until_converged(
     every page's rank correct to that relative tolerance.
     """
     run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
-    ranks = cut_lineage(initial_ranks(run.graph, run.total))
+    ranks = save_state(initial_ranks(run.graph, run.total))
     bound = tolerance * (1.0 - DAMPING) * (1.0 - DAMPING) / DAMPING
     done = 0
     while done < max_iterations:
         ranks = iterate_ranks(run.graph, ranks, check_every - 1)
-        nxt = cut_lineage(rank_step(run.graph, ranks))
+        nxt = save_state(rank_step(run.graph, ranks))
         done += check_every
         change = nxt.join(ranks.withColumnRenamed("rank", "before"), "title").agg(
             F.sum(F.abs(F.col("rank") - F.col("before")))
