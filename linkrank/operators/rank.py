@@ -219,18 +219,18 @@ def iterate_ranks(
 
     Each step's ranks are saved with :func:`save_state` (a bucketed table on
     the checkpoint folder): a lost executor replays at most one step, each
-    step is one short plan (cheap to plan, same generated code every time),
-    and the saved state is already partitioned like the page table, so the
-    only shuffle of a step is the per-target sum. ``checkpoint_every=0``
-    leaves saving to ``on_step(i, ranks)``, which is called after each step
-    and may return a replacement frame (for jobs that save every state in
-    their own format).
+    step is one short plan (cheap to plan, the same generated code every
+    time), and the saved state is partitioned like the page table, so the
+    only shuffle of a step is the per-target sum. Caching states instead
+    keeps the whole lineage in every plan and makes planning grow with each
+    step. ``checkpoint_every=0`` leaves saving to ``on_step(i, ranks)``,
+    which is called after each step and may return a replacement frame (for
+    jobs that save every state in their own format).
     """
     for step in range(1, iterations + 1):
-        nxt = rank_step(graph, ranks, damping)
+        ranks = rank_step(graph, ranks, damping)
         if checkpoint_every and (step % checkpoint_every == 0 or step == iterations):
-            nxt = save_state(nxt)
-        ranks = nxt
+            ranks = save_state(ranks)
         if on_step is not None:
             ranks = on_step(step, ranks) or ranks
     return ranks
