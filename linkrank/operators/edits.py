@@ -87,3 +87,16 @@ def merge_corpus(lines: DataFrame, latest: DataFrame) -> DataFrame:
     )
     fresh = latest.where(F.col("kind") != F.lit(DELETE)).select("value")
     return kept.unionByName(fresh)
+
+
+def merge_summary(summary: DataFrame, latest: DataFrame, fresh_summary: DataFrame) -> DataFrame:
+    """Link summary of the corpus after the edits, merged at the summary level.
+
+    ``summary`` is the dump's link summary, ``fresh_summary`` the summary of
+    the newest non-delete versions. Rows of titles with a valid edit (the
+    blank title included, as for whole lines) are replaced. Only compact
+    ``(title, target, n)`` rows meet the edited titles, never the raw text.
+    """
+    edited = latest.select(F.col("title").alias("_edited"))
+    kept = summary.join(edited, summary["title"] == edited["_edited"], "left_anti")
+    return kept.unionByName(fresh_summary)

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.edits import bad_edits, latest_versions, merge_corpus, unique_edits
+from linkrank.operators.edits import bad_edits, latest_versions, merge_summary, unique_edits
 from linkrank.operators.graph import build_link_graph, link_summary
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, START_RANKS_CTE, rank_steps_cte
-from linkrank.plans.ranking import rank_corpus_job
-from linkrank.sources.scratch import fresh_folder
+from linkrank.plans.ranking import rank_summary_job
+from linkrank.sources.scratch import cut_lineage, fresh_folder
 from linkrank.sources.stages import GRAPH_SCHEMA, load_latest, load_stage, save_stage, save_version
 from linkrank.sources.tables import load_table
 
@@ -21,10 +21,6 @@ def _edits(spark: SparkSession, table_dir: str) -> DataFrame:
     return load_table(spark, table_dir, "page_edits")
 
 
-def _dump_values(spark: SparkSession, table_dir: str) -> DataFrame:
-    return load_table(spark, table_dir, "dump_lines").select("value")
-
-
 def quarantine(bad: DataFrame, folder: str) -> DataFrame:
     """Writes bad edits to a quarantine table and returns it as read back."""
     save_stage(bad, folder)
@@ -147,13 +143,17 @@ GROUP BY p.title"""
 def rerank_after_edits(spark: SparkSession, table_dir: str) -> DataFrame:
     """Refresh job: merges the edit feed into the dump and ranks the result.
 
-    Bad edits are quarantined; the ranking file is written best first.
+    Bad edits are quarantined; the ranking file is written best first. The
+    dump is parsed once and merged with the newest versions at the level of
+    the link summary, so the corpus text is never shuffled by title.
     """
     edits = _edits(spark, table_dir)
     folder = fresh_folder(spark, "rerank")
     quarantine(bad_edits(edits), f"{folder}/quarantine")
-    merged = merge_corpus(_dump_values(spark, table_dir), latest_versions(edits))
-    return rank_corpus_job(spark, merged, folder)
+    latest = cut_lineage(latest_versions(edits))
+    dump = link_summary(load_table(spark, table_dir, "dump_lines").select("line_id", "value"), id_col="line_id")
+    fresh = link_summary(latest.where(F.col("kind") != F.lit("delete")).select("value"))
+    return rank_summary_job(spark, merge_summary(dump, latest, fresh), folder)
 
 
 RERANK_AFTER_EDITS_SQL = _on_merged("," + START_RANKS_CTE + "," + rank_steps_cte(10) + "\nSELECT title, rank FROM r10")

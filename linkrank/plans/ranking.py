@@ -51,10 +51,15 @@ def rank_corpus_job(spark: SparkSession, lines: DataFrame, work_dir: str, iterat
     ``iterations`` steps, writes ``ranking`` as one ``title<TAB>rank`` file,
     best first, and returns ``title, rank`` in the same order.
     """
+    id_col = "line_id" if "line_id" in lines.columns else None
+    return rank_summary_job(spark, link_summary(lines, id_col=id_col), work_dir, iterations)
+
+
+def rank_summary_job(spark: SparkSession, summary: DataFrame, work_dir: str, iterations: int = 10) -> DataFrame:
+    """The ranking job from a link summary (see :func:`rank_corpus_job`)."""
     links_stage = f"{work_dir}/links"
     count_stage = f"{work_dir}/line_count"
-    id_col = "line_id" if "line_id" in lines.columns else None
-    save_stage(link_summary(lines, id_col=id_col), links_stage)
+    save_stage(summary, links_stage)
     summary = load_stage(spark, links_stage, SUMMARY_STAGE_SCHEMA)
     save_stage(line_count(summary), count_stage)
     graph = prepare_rank_graph(summary)

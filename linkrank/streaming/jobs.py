@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.functions.markup import checked_title_of, link_targets
-from linkrank.operators.edits import DELETE, edit_problem
+from linkrank.operators.edits import DELETE, edit_problem, merge_summary
 from linkrank.operators.graph import build_link_graph, link_summary
 from linkrank.operators.rank import initial_ranks, iterate_ranks, prepare_rank_graph
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE
@@ -166,10 +166,8 @@ def merged_ranks(spark: SparkSession, pairs_sink: str, pages_sink: str, iteratio
     """
     pairs = read_snapshot(spark, pairs_sink, PAIR_SCHEMA)
     pages = read_snapshot(spark, pages_sink, PAGE_SCHEMA + ", kind string")
-    edited = pages.select(F.col("title").alias("_t"))
-    kept = pairs.join(edited, pairs["title"] == edited["_t"], "left_anti")
     fresh = link_summary(pages.where(F.col("kind") != F.lit(DELETE)).select("value"))
-    summary = cut_lineage(kept.unionByName(fresh))
+    summary = cut_lineage(merge_summary(pairs, pages, fresh))
     total = summary.where(F.col("target").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     graph = prepare_rank_graph(summary)
     ranks = iterate_ranks(graph, initial_ranks(graph, int(total)), iterations)
