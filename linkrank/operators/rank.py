@@ -198,13 +198,18 @@ def save_state(ranks: DataFrame) -> DataFrame:
     executors and the plan of the next step starts from it. Bucketing by
     title with as many buckets as shuffle partitions makes the read-back
     partitioned exactly like the page table, so the next step joins it in
-    place instead of shuffling the rank vector again.
+    place instead of shuffling the rank vector again. Bucketing is recorded
+    in the catalog, so the state is registered under a unique name, read
+    back (which resolves the bucketed relation), and the catalog entry is
+    dropped again: the frame keeps the relation and the files stay.
     """
     spark = ranks.sparkSession
     name = f"linkrank_state_{uuid.uuid4().hex[:16]}"
     path = fresh_folder(spark, "state")
     ranks.write.bucketBy(shuffle_partitions(spark), "title").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    state = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return state
 
 
 def iterate_ranks(
