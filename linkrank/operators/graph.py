@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.markup import checked_title_of, link_targets, title_of
 
-SUMMARY_COLUMNS = ["title", "target", "n"]
-
-
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
     """Spreads an input with fewer partitions than cores over all of them.
 

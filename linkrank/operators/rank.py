@@ -1,6 +1,6 @@
 """The damped rank update and its iteration.
 
-The update is the unnormalised variant computed by the original batch job::
+The update is an unnormalised variant of PageRank::
 
     rank'(p) = (1 - d) + d * SUM over link occurrences q -> p of rank(q) / deg(q)
 

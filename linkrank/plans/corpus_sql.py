@@ -1,15 +1,16 @@
-"""Reference SQL (DuckDB dialect) for the corpus parsing and the ten-step rank.
+"""Checking SQL (DuckDB dialect) for the corpus parsing and the ten-step rank.
 
 These texts restate, independently of the Spark code, what the jobs
 compute, so tests can run them in DuckDB over the same tables and compare.
-They are building blocks: each query's own reference SQL lives beside the
+They are building blocks: each query's own checking SQL lives beside the
 query and starts from ``WITH`` plus the blocks it needs.
 """
 
 from __future__ import annotations
 
-# Strips U+0000..U+0020 from both ends of an expression (Java trim).
+
 def _strip(expr: str) -> str:
+    """SQL that strips U+0000..U+0020 from both ends of ``expr`` (Java trim)."""
     return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
 

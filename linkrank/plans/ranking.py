@@ -28,7 +28,7 @@ from linkrank.operators.rank import (
     prepare_rank_graph,
     rank_step,
 )
-from linkrank.plans.corpus_sql import SIG12, TEN_STEP_RANKS_CTES
+from linkrank.plans.corpus_sql import PARSED_LINES_CTE, SIG12, TEN_STEP_RANKS_CTES
 from linkrank.plans.runs import dump_ranks, rank_lines
 from linkrank.sources.ranking_file import write_ranking_file
 from linkrank.sources.scratch import cut_lineage, fresh_folder
@@ -106,7 +106,7 @@ def init_ranks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 INIT_RANKS_SQL = (
     "WITH "
-    + TEN_STEP_RANKS_CTES.split(",\nr0 AS")[0]
+    + PARSED_LINES_CTE
     + "\nSELECT title, CAST(1.0 AS DOUBLE) / CAST((SELECT n FROM line_total) AS DOUBLE) AS rank FROM pages"
 )
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving dump lines and edit messages."""

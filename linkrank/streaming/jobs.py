@@ -241,7 +241,7 @@ def stream_rank_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 
-# Reference SQL: once all input is consumed, each stream's table equals these batch results.
+# Checking SQL: once all input is consumed, each stream's table equals these batch results.
 STREAM_LINE_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS total FROM dump_lines WHERE value <> ''"
 STREAM_LINK_GRAPH_SQL = LINK_GRAPH_SQL
 STREAM_INBOUND_COUNTS_SQL = (

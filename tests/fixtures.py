@@ -36,8 +36,7 @@ HAND_GRAPH_RANKS = {
 }
 
 # A corpus with N = 2427 whose small subgraphs produce five distinct ranks
-# after ten steps; the same five values appear in a ranking published by an
-# earlier batch implementation of this update.
+# after ten steps, each of which can be worked out by hand from its subgraph.
 PUBLISHED_SUBGRAPHS = [
     "<title>Half</title>[[Half]] [[Missing]]",
     "<title>Third</title>[[Third]] [[Twice]] [[Twice]]",

@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over a folder of Parquet tables and compares results."""
+"""Runs checking SQL in DuckDB over a folder of Parquet tables and compares results."""
 
 from __future__ import annotations
 
