@@ -15,6 +15,7 @@ from linkrank.functions.markup import (
     has_extra_title,
     has_title_tags,
     link_targets,
+    namespace_prefix,
     title_of,
     utf8_length,
 )
@@ -411,3 +412,56 @@ counts AS (SELECT dst AS target, count(*) AS occurrences FROM occ GROUP BY dst)
 SELECT target, occurrences FROM counts WHERE occurrences >= 0.001 * (SELECT count(*) FROM occ)"""
 )
 
+
+
+def _namespace_of(named: DataFrame, alias: str) -> tuple[DataFrame, F.Column]:
+    """Join side (prefix -> id, renamed by ``alias``) and the resulting namespace id (0 when none)."""
+    side = named.select(F.col("prefix").alias(f"_{alias}_prefix"), F.col("ns_id").alias(f"_{alias}_ns"))
+    return side, F.coalesce(F.col(f"_{alias}_ns"), F.lit(0))
+
+
+def namespace_link_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Link occurrences between title namespaces: how the namespaces feed each other.
+
+    One row per (linking page's namespace, target's namespace) with
+    ``links`` (occurrences) and ``to_pages`` (occurrences whose target is a
+    page). A namespace is the namespaces row whose non-empty prefix equals
+    the text before the first ``:``, else 0. Links are first summed per
+    (source namespace, target), so a hub target is one row per namespace
+    when it meets the page list; the namespace table is small and broadcast.
+    """
+    summary = _summary(spark, table_dir)
+    named = load_table(spark, table_dir, "namespaces").where(F.length("prefix") > 0).select("prefix", "ns_id")
+    src_side, src_ns = _namespace_of(named, "src")
+    dst_side, dst_ns = _namespace_of(named, "dst")
+    edges = page_links(summary).withColumn("_src_head", namespace_prefix(F.col("src")))
+    per_target = (
+        edges.join(F.broadcast(src_side), F.col("_src_head") == F.col("_src_prefix"), "left")
+        .groupBy(src_ns.alias("src_ns"), "dst")
+        .agg(F.sum("n").alias("n"))
+    )
+    titles = page_table(summary).select(F.col("title").alias("dst"), F.lit(True).alias("_is_page"))
+    marked = per_target.join(titles, "dst", "left").withColumn("_dst_head", namespace_prefix(F.col("dst")))
+    located = marked.join(F.broadcast(dst_side), F.col("_dst_head") == F.col("_dst_prefix"), "left")
+    return located.groupBy(F.col("src_ns").cast("int").alias("src_ns"), dst_ns.cast("int").alias("dst_ns")).agg(
+        F.sum("n").cast("long").alias("links"),
+        F.sum(F.when(F.col("_is_page"), F.col("n")).otherwise(0)).cast("long").alias("to_pages"),
+    )
+
+
+NAMESPACE_LINK_MATRIX_SQL = (
+    "WITH "
+    + _PROFILE_CTES
+    + """,
+ns AS (SELECT prefix, ns_id FROM namespaces WHERE prefix <> ''),
+located AS (
+  SELECT coalesce(a.ns_id, 0) AS src_ns, coalesce(b.ns_id, 0) AS dst_ns,
+         o.dst IN (SELECT title FROM pages) AS to_page
+  FROM occ o
+  LEFT JOIN ns a ON instr(o.src, ':') > 0 AND a.prefix = substr(o.src, 1, instr(o.src, ':') - 1)
+  LEFT JOIN ns b ON instr(o.dst, ':') > 0 AND b.prefix = substr(o.dst, 1, instr(o.dst, ':') - 1)
+)
+SELECT CAST(src_ns AS INTEGER) AS src_ns, CAST(dst_ns AS INTEGER) AS dst_ns, count(*) AS links,
+       CAST(sum(CASE WHEN to_page THEN 1 ELSE 0 END) AS BIGINT) AS to_pages
+FROM located GROUP BY 1, 2"""
+)
