@@ -15,6 +15,7 @@ from linkrank.functions.markup import (
     has_extra_title,
     has_title_tags,
     link_targets,
+    literal_miss_base,
     namespace_prefix,
     title_of,
     utf8_length,
@@ -465,3 +466,47 @@ SELECT CAST(src_ns AS INTEGER) AS src_ns, CAST(dst_ns AS INTEGER) AS dst_ns, cou
        CAST(sum(CASE WHEN to_page THEN 1 ELSE 0 END) AS BIGINT) AS to_pages
 FROM located GROUP BY 1, 2"""
 )
+
+
+def _near_form(text: F.Column) -> F.Column:
+    """Loose form of a link target or title: text before ``|``/``#``, trimmed,
+    underscores as spaces, lower case."""
+    return F.lower(F.replace(literal_miss_base(text), F.lit("_"), F.lit(" ")))
+
+
+def near_miss_targets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links that miss a page only by case, underscores, a label or a section.
+
+    One row per target that is no page but whose loose form (see
+    ``_near_form``) equals the loose form of at least one title: target,
+    occurrences, linking_pages, page (the smallest such title) and
+    candidates (how many titles share that form). Titles are grouped by form
+    first, so a target meets one row per form, never every similar title.
+    """
+    summary = _summary(spark, table_dir)
+    forms = (
+        page_table(summary)
+        .groupBy(_near_form(F.col("title")).alias("form"))
+        .agg(F.min("title").alias("page"), F.count(F.lit(1)).cast("long").alias("candidates"))
+    )
+    missing = profile.target_table(summary).where(~F.col("is_page")).withColumn("form", _near_form(F.col("target")))
+    return missing.join(forms, "form").select("target", "occurrences", "linking_pages", "page", "candidates")
+
+
+NEAR_MISS_TARGETS_SQL = (
+    "WITH "
+    + _PROFILE_CTES
+    + r""",
+forms AS (
+  SELECT lower(replace(regexp_replace(regexp_extract(title, '^([^|#]*)', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '_', ' ')) AS form,
+         min(title) AS page, count(*) AS candidates
+  FROM pages GROUP BY 1
+),
+missing AS (
+  SELECT target, occurrences, linking_pages,
+         lower(replace(regexp_replace(regexp_extract(target, '^([^|#]*)', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '_', ' ')) AS form
+  FROM target_stats WHERE NOT is_page
+)
+SELECT m.target, m.occurrences, m.linking_pages, f.page, f.candidates
+FROM missing m JOIN forms f ON f.form = m.form"""
+)
