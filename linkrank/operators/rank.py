@@ -217,20 +217,21 @@ def iterate_ranks(
     ranks: DataFrame,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 3,
     on_step=None,
 ) -> DataFrame:
     """Applies ``iterations`` updates and returns the final ranks.
 
-    Each step's ranks are saved with :func:`save_state` (a bucketed table on
-    the checkpoint folder): a lost executor replays at most one step, each
-    step is one short plan (cheap to plan, the same generated code every
-    time), and the saved state is partitioned like the page table, so the
-    only shuffle of a step is the per-target sum. Caching states instead
-    keeps the whole lineage in every plan and makes planning grow with each
-    step. ``checkpoint_every=0`` leaves saving to ``on_step(i, ranks)``,
-    which is called after each step and may return a replacement frame (for
-    jobs that save every state in their own format).
+    Every ``checkpoint_every`` steps, and after the last, the ranks are saved
+    with :func:`save_state` (a bucketed table on the checkpoint folder), so a
+    lost executor replays at most that many steps and plans stay a few steps
+    deep. Steps in between are chained lazily: each reads the previous ranks
+    exactly once, so nothing is computed twice, and every step keeps the page
+    partitioning, so the only shuffle of a step is the per-target sum.
+    Caching states instead keeps the whole lineage in every plan and makes
+    planning grow with each step. ``checkpoint_every=0`` leaves saving to
+    ``on_step(i, ranks)``, which is called after each step and may return a
+    replacement frame (for jobs that save every state in their own format).
     """
     for step in range(1, iterations + 1):
         ranks = rank_step(graph, ranks, damping)
