@@ -146,25 +146,27 @@ FROM r{i} a JOIN r{prev} b ON a.title = b.title""",
 def rank_until_converged(
     spark: SparkSession,
     table_dir: str,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_iterations: int = 1000,
-    check_every: int = 5,
+    check_every: int = 6,
 ) -> DataFrame:
     """Ranks until the update stops changing them: the step's fixed point.
 
-    The update is a contraction (factor ``d`` in the L1 norm), so the
-    distance to the fixed point is at most ``d / (1 - d)`` times the L1 size
-    of the last change. Iteration stops once that bound falls below
-    ``tolerance`` times the smallest possible rank ``1 - d``, which makes
-    every page's rank correct to that relative tolerance.
+    ``k`` steps of the update form a contraction with factor ``d^k`` in the
+    L1 norm, so after a round of ``k = check_every`` steps the distance to
+    the fixed point is at most ``d^k / (1 - d^k)`` times the L1 change over
+    the round. Iteration stops once that bound is below ``tolerance`` times
+    the smallest possible rank ``1 - d``, which makes every page's rank
+    correct to that relative tolerance. The check compares two saved states,
+    which are partitioned alike, so it adds no shuffle.
     """
     run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
     ranks = save_state(initial_ranks(run.graph, run.total))
-    bound = tolerance * (1.0 - DAMPING) * (1.0 - DAMPING) / DAMPING
+    factor = DAMPING**check_every
+    bound = tolerance * (1.0 - DAMPING) * (1.0 - factor) / factor
     done = 0
     while done < max_iterations:
-        ranks = iterate_ranks(run.graph, ranks, check_every - 1)
-        nxt = save_state(rank_step(run.graph, ranks))
+        nxt = iterate_ranks(run.graph, ranks, check_every)
         done += check_every
         change = nxt.join(ranks.withColumnRenamed("rank", "before"), "title").agg(
             F.sum(F.abs(F.col("rank") - F.col("before")))
