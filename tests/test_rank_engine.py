@@ -174,3 +174,20 @@ def exchanges_outside_cache(plan) -> list[str]:
     for i in range(children.size()):
         found += exchanges_outside_cache(children.apply(i))
     return found
+
+
+def test_walk_index_numbers_every_occurrence(spark, hand):
+    """Brute force: the index holds each page's occurrences once, slots 0..deg-1."""
+    from linkrank.operators.walks import occurrence_index
+
+    summary, _ = hand
+    for graph in (prepare_rank_graph(summary), prepare_rank_graph(summary, targets_per_bucket=1, max_fanout=2)):
+        rows = occurrence_index(graph).collect()
+        by_src = {}
+        for r in rows:
+            by_src.setdefault(r.src, []).append((r.slot, r.dst))
+        for src, targets in HAND_GRAPH_OUTLINKS.items():
+            got = sorted(by_src.get(src, []))
+            assert [slot for slot, _ in got] == list(range(len(targets)))
+            assert sorted(dst for _, dst in got) == sorted(targets)
+        graph.release()

@@ -95,3 +95,22 @@ def test_edits_per_hour_closes_hours(spark, sf_small):
     hours = jobs.stream_edits_per_hour(spark, sf_small)
     assert hours.where(F.col("edits") <= 0).count() == 0
     assert hours.count() > 0
+
+
+def test_edits_per_hour_drops_data_behind_the_watermark(spark, tmp_path):
+    # Made-up feed: two hours of edits, then a day later, then a very late
+    # edit for the first hour that the one-day watermark must drop.
+    inbox = str(tmp_path / "hours")
+    work = fresh_folder(spark, "test-hours")
+    drop_file(spark, [edit(1, "A", "edit", 5, "<title>A</title>"), edit(2, "B", "delete", 65, None)], PAGE_EDITS, inbox, "b1")
+    jobs.run_edits_per_hour(edit_stream(spark, inbox + "/*"), f"{work}/hours", f"{work}/ck").awaitTermination()
+    drop_file(spark, [edit(3, "C", "edit", 60 * 30, "<title>C</title>")], PAGE_EDITS, inbox, "b2")
+    jobs.run_edits_per_hour(edit_stream(spark, inbox + "/*"), f"{work}/hours", f"{work}/ck").awaitTermination()
+    drop_file(spark, [edit(4, "A", "edit", 10, "<title>A</title>", arrival_minute=60 * 31)], PAGE_EDITS, inbox, "b3")
+    jobs.run_edits_per_hour(edit_stream(spark, inbox + "/*"), f"{work}/hours", f"{work}/ck").awaitTermination()
+    rows = spark.read.schema("hour_start timestamp, edits bigint, deletes bigint").parquet(f"{work}/hours/batch=*").collect()
+    got = {r.hour_start.hour + 24 * (r.hour_start.day - 1): (r.edits, r.deletes) for r in rows}
+    # Hours 0 and 1 are closed once; hour 30 is still open; the late edit for
+    # hour 0 arrived after it closed and is not counted anywhere.
+    assert len(rows) == 2
+    assert got == {0: (1, 0), 1: (1, 1)}
