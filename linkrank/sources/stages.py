@@ -54,6 +54,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):

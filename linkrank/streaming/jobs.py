@@ -2,8 +2,8 @@
 
 Every job keeps its progress and aggregation state in a checkpoint folder,
 so a stopped job restarts where it left off: each input row is counted once
-even across restarts. Results go to keyed snapshot tables (see ``sinks``),
-written idempotently per micro-batch. Each ``run_*`` function starts a
+even across restarts. Keyed results go to change logs (see ``sinks``) that
+each micro-batch appends to idempotently. Each ``run_*`` function starts a
 query and returns it; the ``stream_*`` functions run a query over a table
 folder until all available data is consumed and return the sink's content.
 """
@@ -22,7 +22,7 @@ from linkrank.plans.corpus_sql import PARSED_LINES_CTE
 from linkrank.plans.edit_jobs import EDITS_CTE, RERANK_AFTER_EDITS_SQL
 from linkrank.plans.extraction import LINK_GRAPH_SQL
 from linkrank.sources.scratch import cut_lineage, fresh_folder
-from linkrank.streaming.sinks import append_batch, read_snapshot, replace_snapshot, upsert_snapshot
+from linkrank.streaming.sinks import append_batch, append_changes, read_current, read_snapshot, replace_snapshot
 from linkrank.streaming.sources import dump_line_stream, edit_stream
 
 PAIR_SCHEMA = "title string, target string, n bigint"
@@ -57,26 +57,29 @@ def run_link_pairs(lines: DataFrame, sink: str, checkpoint: str, available_now:
     """Maintains ``title, target, n`` (the link summary) as lines stream in.
 
     The running counts live in the stream's state store; each micro-batch
-    upserts only the pairs whose counts changed.
+    appends only the pairs whose counts changed to the sink's change log.
     """
     counts = link_pairs(lines).groupBy("title", "target").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(df, sink, ["title", "target"], batch_id, PAIR_SCHEMA)
+        append_changes(df, sink, batch_id)
 
     return _start(counts, checkpoint, "update", handle, available_now)
 
 
+def current_pairs(spark: SparkSession, sink: str) -> DataFrame:
+    """The maintained link summary: newest count of every (title, target)."""
+    return read_current(spark, sink, ["title", "target"], PAIR_SCHEMA)
+
+
 def graph_from_pairs(spark: SparkSession, sink: str) -> DataFrame:
     """Adjacency lists from the maintained link summary."""
-    return build_link_graph(read_snapshot(spark, sink, PAIR_SCHEMA))
+    return build_link_graph(current_pairs(spark, sink))
 
 
 def inbound_from_pairs(spark: SparkSession, sink: str) -> DataFrame:
     """``target, occurrences, linking_titles`` from the maintained link summary."""
-    pairs = read_snapshot(spark, sink, PAIR_SCHEMA).where(
-        F.col("target").isNotNull() & (F.length("title") > 0)
-    )
+    pairs = current_pairs(spark, sink).where(F.col("target").isNotNull() & (F.length("title") > 0))
     return pairs.groupBy("target").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("linking_titles")
     )
@@ -89,11 +92,16 @@ def run_edit_quarantine(edits: DataFrame, sink: str, checkpoint: str, available_
     ).where(F.col("reason").isNotNull())
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(df.dropDuplicates(["edit_id"]), sink, ["edit_id"], batch_id, QUARANTINE_SCHEMA)
+        append_changes(df.dropDuplicates(["edit_id"]), sink, batch_id)
 
     return _start(bad, checkpoint, "append", handle, available_now)
 
 
+def quarantined_edits(spark: SparkSession, sink: str) -> DataFrame:
+    """Unusable edit messages kept by :func:`run_edit_quarantine`, one per edit id."""
+    return read_current(spark, sink, ["edit_id"], QUARANTINE_SCHEMA)
+
+
 def run_edit_upsert(
     edits: DataFrame,
     sink: str,
@@ -122,7 +130,7 @@ def run_edit_upsert(
             F.col("v.value").alias("value"),
             F.col("v.kind").alias("kind"),
         )
-        upsert_snapshot(rows, sink, ["title"], batch_id, PAGE_SCHEMA + ", kind string")
+        append_changes(rows, sink, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -131,7 +139,7 @@ def run_edit_upsert(
 
 def current_pages(spark: SparkSession, sink: str) -> DataFrame:
     """The current-pages table without tombstones: ``title, edit_id, event_time, value``."""
-    pages = read_snapshot(spark, sink, PAGE_SCHEMA + ", kind string")
+    pages = read_current(spark, sink, ["title"], PAGE_SCHEMA + ", kind string")
     return pages.where(F.col("kind") != F.lit(DELETE)).select("title", "edit_id", "event_time", "value")
 
 
@@ -164,8 +172,8 @@ def merged_ranks(spark: SparkSession, pairs_sink: str, pages_sink: str, iteratio
     Dump pages (and their line counts) whose title has a current version are
     replaced by that version's links; deleted titles are absent from both.
     """
-    pairs = read_snapshot(spark, pairs_sink, PAIR_SCHEMA)
-    pages = read_snapshot(spark, pages_sink, PAGE_SCHEMA + ", kind string")
+    pairs = current_pairs(spark, pairs_sink)
+    pages = read_current(spark, pages_sink, ["title"], PAGE_SCHEMA + ", kind string")
     fresh = link_summary(pages.where(F.col("kind") != F.lit(DELETE)).select("value"))
     summary = cut_lineage(merge_summary(pairs, pages, fresh))
     total = summary.where(F.col("target").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -219,7 +227,7 @@ def stream_edits_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     """Closed event-time hours of the streamed edit feed: ``hour_start, edits, deletes``."""
     work = fresh_folder(spark, "stream-hours")
     run_edits_per_hour(_edit_stream(spark, table_dir), f"{work}/hours", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema("hour_start timestamp, edits bigint, deletes bigint").parquet(f"{work}/hours/batch=*")
+    return spark.read.schema("hour_start timestamp, edits bigint, deletes bigint, batch int").parquet(f"{work}/hours").drop("batch")
 
 
 def stream_rank_refresh(spark: SparkSession, table_dir: str) -> DataFrame:

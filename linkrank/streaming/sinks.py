@@ -1,64 +1,57 @@
-"""Idempotent sinks for micro-batches: keyed snapshot tables.
-
-A keyed table is a versioned stage (see ``sources.stages``) whose snapshot
-number is the micro-batch id. A batch reads the newest snapshot *before*
-its own id, applies its rows and writes its own snapshot, overwriting a
-partial one from an earlier failed attempt. Replaying a batch after a
-restart therefore produces the same table: exactly-once results on top of
-the stream's checkpoint.
+"""Idempotent sinks for micro-batches: keyed change logs and snapshots.
+
+A keyed table is kept as a change log: each micro-batch appends only the
+rows whose value changed, in its own folder ``batch=<id>``. Writing that
+folder again after a restart (a replayed batch) replaces it with the same
+rows, so results are exactly-once on top of the stream's checkpoint. A
+reader takes, for every key, the row of the highest batch id: an
+aggregation with map-side combining, so a hot key costs one row per task.
+Each batch therefore writes in proportion to its changes, not to the table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.sources.stages import latest_version_path, load_stage, version_path
-
-
-def upsert_snapshot(
-    updates: DataFrame,
-    sink: str,
-    keys: list[str],
-    batch_id: int,
-    schema: str,
-    delete: Column | None = None,
-) -> None:
-    """Merges ``updates`` into keyed table ``sink`` as snapshot ``batch_id``.
-
-    Rows whose key appears in ``updates`` are replaced; update rows matching
-    ``delete`` remove their key instead. Keys are compared null-safely.
-    """
-    spark = updates.sparkSession
-    updates = updates.persist()
-    previous = latest_version_path(spark, sink, before=batch_id)
-    kept_updates = updates if delete is None else updates.where(~delete | delete.isNull())
-    if previous is None:
-        merged = kept_updates
-    else:
-        base = load_stage(spark, previous, schema)
-        touched = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched[f"_k_{k}"]) for k in keys])
-        merged = base.join(touched, cond, "left_anti").unionByName(kept_updates.select(*base.columns))
-    merged.write.mode("overwrite").parquet(version_path(sink, batch_id))
-    updates.unpersist()
+from linkrank.sources.stages import latest_version_path, load_stage, path_exists, version_path
 
+BATCH = "batch"
 
-def replace_snapshot(rows: DataFrame, sink: str, batch_id: int) -> None:
-    """Writes ``rows`` as the whole table for snapshot ``batch_id``."""
-    rows.write.mode("overwrite").parquet(version_path(sink, batch_id))
 
+def _batch_folder(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/{BATCH}={batch_id:09d}"
 
-def append_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
-    """Writes ``rows`` as the part of an append-only table that batch ``batch_id`` owns."""
-    rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:06d}")
+
+def append_changes(changes: DataFrame, sink: str, batch_id: int) -> None:
+    """Writes one micro-batch's changed rows as its own part of the log."""
+    changes.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+
+
+def read_current(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table of a change log: the newest row of every key."""
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema + f", {BATCH} int").parquet(sink)
+    values = [c for c in columns if c not in keys]
+    newest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*columns)
 
 
-def read_snapshot(spark, sink: str, schema: str) -> DataFrame:
-    """The newest snapshot of a keyed table (empty when no batch ran)."""
+def replace_snapshot(rows: DataFrame, sink: str, batch_id: int) -> None:
+    """Writes ``rows`` as the whole (small) table for snapshot ``batch_id``."""
+    rows.write.mode("overwrite").parquet(version_path(sink, batch_id))
+
+
+def read_snapshot(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The newest snapshot of a replaced table (empty when no batch ran)."""
     latest = latest_version_path(spark, sink)
     if latest is None:
         return spark.createDataFrame([], schema)
     return load_stage(spark, latest, schema)
+
+
+def append_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
+    """Writes ``rows`` as the part of an append-only table that batch ``batch_id`` owns."""
+    rows.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))

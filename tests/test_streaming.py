@@ -74,7 +74,7 @@ def test_edit_upsert_handles_late_copies_and_deletes(spark, tmp_path):
     jobs.run_edit_quarantine(edit_stream(spark, inbox + "/*"), f"{work}/bad", f"{work}/ck-bad").awaitTermination()
     pages = {r.title: (r.edit_id, r.value) for r in jobs.current_pages(spark, f"{work}/pages").collect()}
     assert pages == {"P": (2, "<title>P</title>[[R]]")}
-    bad = jobs.read_snapshot(spark, f"{work}/bad", jobs.QUARANTINE_SCHEMA).collect()
+    bad = jobs.quarantined_edits(spark, f"{work}/bad").collect()
     assert [(r.edit_id, r.reason) for r in bad] == [(4, "title_mismatch")]
 
 
@@ -108,7 +108,7 @@ def test_edits_per_hour_drops_data_behind_the_watermark(spark, tmp_path):
     jobs.run_edits_per_hour(edit_stream(spark, inbox + "/*"), f"{work}/hours", f"{work}/ck").awaitTermination()
     drop_file(spark, [edit(4, "A", "edit", 10, "<title>A</title>", arrival_minute=60 * 31)], PAGE_EDITS, inbox, "b3")
     jobs.run_edits_per_hour(edit_stream(spark, inbox + "/*"), f"{work}/hours", f"{work}/ck").awaitTermination()
-    rows = spark.read.schema("hour_start timestamp, edits bigint, deletes bigint").parquet(f"{work}/hours/batch=*").collect()
+    rows = spark.read.schema("hour_start timestamp, edits bigint, deletes bigint, batch int").parquet(f"{work}/hours").collect()
     got = {r.hour_start.hour + 24 * (r.hour_start.day - 1): (r.edits, r.deletes) for r in rows}
     # Hours 0 and 1 are closed once; hour 30 is still open; the late edit for
     # hour 0 arrived after it closed and is not counted anywhere.
