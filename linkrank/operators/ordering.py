@@ -33,6 +33,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     ordered = df.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     tagged = cut_lineage(ordered.withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
+    # One row per partition reaches the driver: bounded by the partition count.
     sizes = {
         row["_part"]: row["_n"]
         for row in tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
