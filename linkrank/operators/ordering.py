@@ -83,9 +83,3 @@ def ranked_positions(ranks: DataFrame) -> DataFrame:
     firsts = numbered.groupBy("_key").agg(F.min("_row").alias("position"))
     return numbered.join(firsts, "_key").select("title", "rank", F.col("position").cast("long"))
 
-
-def value_at_positions(values: DataFrame, column: str, positions: dict[str, int]) -> DataFrame:
-    """One-row frame: for each name, the value at that 1-based ascending position."""
-    numbered = number_rows(values.select(column), [F.col(column).asc()], "_row")
-    aggs = [F.max(F.when(F.col("_row") == F.lit(p), F.col(column))).alias(n) for n, p in positions.items()]
-    return numbered.agg(*aggs)
