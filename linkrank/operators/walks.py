@@ -47,15 +47,23 @@ def random_walk_ranks(
     graph: RankGraph,
     walkers: int = 32,
     damping: float = DAMPING,
-    max_steps: int = 60,
     seed: int = 7,
 ) -> DataFrame:
-    """Monte Carlo estimate of every page's rank: ``title, rank``."""
+    """Monte Carlo estimate of every page's rank: ``title, rank``.
+
+    Every walk runs until it stops; none is cut short. Each step ends a walk
+    with probability ``1 - d``, so the number of live walks shrinks
+    geometrically and the loop ends after about ``log(walks) / log(1 / d)``
+    steps. Each step's walks are written under the checkpoint folder, so
+    their random choices are fixed before they are counted and moved on.
+    """
     pages = graph.pages.select("title", "out_degree")
     index = cut_lineage(occurrence_index(graph))
     walks = cut_lineage(pages.select(F.col("title").alias("node"), F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("walk")))
     visits = [walks.groupBy("node").agg(F.count(F.lit(1)).alias("v"))]
-    for step in range(1, max_steps + 1):
+    step = 0
+    while True:
+        step += 1
         moving = (
             walks.join(pages, walks["node"] == pages["title"])
             .where((F.col("out_degree") > 0) & (F.rand(seed + 2 * step) < F.lit(damping)))
@@ -65,9 +73,9 @@ def random_walk_ranks(
             F.col("dst").alias("node"), "walk"
         )
         walks = cut_lineage(moved.join(pages.select(F.col("title").alias("node")), "node", "left_semi"))
-        visits.append(walks.groupBy("node").agg(F.count(F.lit(1)).alias("v")))
-        if step % 5 == 0 and walks.isEmpty():
+        if walks.isEmpty():
             break
+        visits.append(walks.groupBy("node").agg(F.count(F.lit(1)).alias("v")))
     total = visits[0]
     for part in visits[1:]:
         total = total.unionByName(part)
