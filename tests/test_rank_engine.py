@@ -191,3 +191,25 @@ def test_walk_index_numbers_every_occurrence(spark, hand):
             assert [slot for slot, _ in got] == list(range(len(targets)))
             assert sorted(dst for _, dst in got) == sorted(targets)
         graph.release()
+
+
+def test_salted_step_moves_only_shares_and_sums(spark, hand):
+    summary, _ = hand
+    salted = prepare_rank_graph(summary, targets_per_bucket=1, max_fanout=3)
+    step = rank_step(salted, initial_ranks(salted, 7))
+    step.collect()
+    moves = sorted(exchanges_outside_cache(step._jdf.queryExecution().executedPlan()))
+    # The page-sized shares go to the edge buckets; the edges stay in place.
+    assert len(moves) == 2
+    assert moves[0].startswith("hashpartitioning(dst") and moves[1].startswith("hashpartitioning(src")
+    salted.release()
+
+
+def test_parse_spreading_only_for_few_partitions(spark):
+    from linkrank.operators.graph import spread_for_parsing
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = corpus(spark, HAND_GRAPH).coalesce(1)
+    wide = corpus(spark, HAND_GRAPH * 4).repartition(cores)
+    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
+    assert spread_for_parsing(wide) is wide
