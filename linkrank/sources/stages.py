@@ -60,19 +60,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def numbered_folders(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
+    """Numbers of the complete (``_SUCCESS``) subfolders named ``<prefix><n>``."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     found = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return numbered_folders(spark, path, "v=")
+
+
 def latest_version_path(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the newest complete snapshot (numbered below ``before`` when given)."""
     versions = [v for v in _versions(spark, path) if before is None or v < before]

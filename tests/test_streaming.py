@@ -9,6 +9,7 @@ from fixtures import HAND_GRAPH, HAND_GRAPH_OUTLINKS
 from linkrank.sources.scratch import fresh_folder
 from linkrank.sources.tables import DUMP_LINES, PAGE_EDITS
 from linkrank.streaming import jobs
+from linkrank.streaming.sinks import compact_log
 from linkrank.streaming.sources import dump_line_stream, edit_stream
 
 
@@ -27,7 +28,9 @@ def test_line_count_and_graph_survive_restart(spark, tmp_path):
     drop_file(spark, lines_rows(HAND_GRAPH[:half], 0), DUMP_LINES, inbox, "part-1")
     jobs.run_line_count(dump_line_stream(spark, inbox + "/*", "*.parquet"), f"{work}/count", f"{work}/ck-count").awaitTermination()
     jobs.run_link_pairs(dump_line_stream(spark, inbox + "/*", "*.parquet"), f"{work}/pairs", f"{work}/ck-pairs").awaitTermination()
-    # Restart after more input arrived: the first file must not count again.
+    # Compact the change log, then restart after more input arrived: the
+    # first file must not count again, and the compacted base must be used.
+    assert compact_log(spark, f"{work}/pairs", ["title", "target"], jobs.PAIR_SCHEMA) == 0
     drop_file(spark, lines_rows(HAND_GRAPH[half:], 100), DUMP_LINES, inbox, "part-2")
     jobs.run_line_count(dump_line_stream(spark, inbox + "/*", "*.parquet"), f"{work}/count", f"{work}/ck-count").awaitTermination()
     jobs.run_link_pairs(dump_line_stream(spark, inbox + "/*", "*.parquet"), f"{work}/pairs", f"{work}/ck-pairs").awaitTermination()
@@ -37,6 +40,9 @@ def test_line_count_and_graph_survive_restart(spark, tmp_path):
     assert count == 7
     graph = {r.title: r.outlinks for r in jobs.graph_from_pairs(spark, f"{work}/pairs").collect()}
     assert graph == HAND_GRAPH_OUTLINKS
+    assert compact_log(spark, f"{work}/pairs", ["title", "target"], jobs.PAIR_SCHEMA) == 1
+    compacted = {r.title: r.outlinks for r in jobs.graph_from_pairs(spark, f"{work}/pairs").collect()}
+    assert compacted == HAND_GRAPH_OUTLINKS
     inbound = {r.target: (r.occurrences, r.linking_titles) for r in jobs.inbound_from_pairs(spark, f"{work}/pairs").collect()}
     assert inbound["B"] == (2, 1) and inbound["A"] == (2, 2) and inbound["C"] == (3, 3)
 
