@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from linkrank.llm.words import text_bytes, text_slices
+from linkrank.llm.words import spread, text_bytes, text_slices
 from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
@@ -57,12 +57,6 @@ def _cuts(capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(flat, dtype=np.int64), np.array(first, dtype=np.int64)
 
 
-def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """``first[i], first[i] + 1, ...`` (``count[i]`` numbers) for every i, in a row."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + count, count)
-
-
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
