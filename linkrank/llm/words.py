@@ -90,6 +90,22 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     return mix(hashes), np.searchsorted(np.concatenate(places), offsets)
 
 
+def word_beginnings(texts: pa.Array, separators: bytes, size: int) -> np.ndarray:
+    """A hash of the first ``size`` bytes of every word, or of a shorter word as a whole."""
+    data, offsets = text_bytes(texts)
+    value, inside = _tables(separators)
+    word = np.append(inside[data], False)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    first = np.flatnonzero(word & (edge | ~np.concatenate(([False], word[:-1]))))
+    key, within = np.zeros(len(first), dtype=np.uint64), np.ones(len(first), dtype=bool)
+    for k in range(size):
+        at = np.minimum(first + k, len(data))
+        within &= word[at] & (~edge[at] if k else True)
+        key = key * np.uint64(257) + np.where(within, value[data[np.minimum(at, len(data) - 1)]], 0)
+    return mix(key * np.uint64(64) + np.uint64(size))
+
+
 def count_words(texts: pa.Array, separators: bytes) -> np.ndarray:
     """The number of words of each text."""
     return np.diff(hash_words(texts, separators)[1])
