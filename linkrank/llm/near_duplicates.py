@@ -3,12 +3,12 @@
 A document is the set of its distinct runs of ``shingle_words`` words; two are
 linked when the shared runs make up at least ``percent`` of all their runs.
 
-1. One pass over the texts gives each document a 128-value MinHash signature
+1. One pass over the texts gives each document a 240-value MinHash signature
    and a fingerprint of its set. Equal sets collapse to one representative.
-2. Signatures are cut into 32 bands; representatives that share a band are
-   candidates. At 80 percent similarity a pair misses every band with a
-   probability of about 5e-8.
-3. A candidate pair's signatures are compared 32 values at a time. It is
+2. Signatures are cut into 40 bands; representatives that share a band and
+   whose sets are not too different in size are candidates. At 80 percent
+   similarity a pair misses every band with a probability of about 5e-6.
+3. A candidate pair's signatures are compared 48 values at a time. It is
    dropped as soon as the posterior probability that its similarity reaches
    the threshold is below ``miss``. Survivors are verified on their full sets.
 4. Links join documents to components. A band shared by many documents is not
@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
@@ -35,9 +35,9 @@ from linkrank.llm.words import SPACE_WORDS, hash_words, mix, runs, text_slices
 from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
-VALUES = 128
-BAND_VALUES = 4
-STEP = 32
+VALUES = 240
+BAND_VALUES = 6
+STEP = 48
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 #: 12 bits number the texts of a slice, the other 52 hold a run's hash.
 _TEXTS, _BITS = 1 << 12, np.uint64(52)
@@ -104,24 +104,26 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def band_keys(sketches: DataFrame) -> DataFrame:
-    """``band, doc_id``: one row for each band of each signature."""
+    """``band, doc_id, n_shingles``: one row for each band of each signature."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = _matrix(batch.column("signature"), "<u8", VALUES // BAND_VALUES)
-            keys = mix(keys + mix(np.arange(1, keys.shape[1] + 1, dtype=np.uint64)))
+            values = _matrix(batch.column("signature"), "<u2", VALUES).reshape(batch.num_rows, -1, BAND_VALUES)
+            keys = np.tile(np.arange(values.shape[1], dtype=np.uint64), (batch.num_rows, 1))
+            for k in range(BAND_VALUES):
+                keys = mix((keys << np.uint64(16)) ^ (keys >> np.uint64(48)) ^ values[:, :, k])
+            others = [pa.array(np.repeat(batch.column(c).to_numpy(), keys.shape[1])) for c in ("doc_id", "n_shingles")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column("doc_id").to_numpy(), keys.shape[1]))],
-                names=["band", "doc_id"],
+                [pa.array(keys.reshape(-1).view(np.int64)), *others], names=["band", "doc_id", "n_shingles"]
             )
 
-    return sketches.select("doc_id", "signature").mapInArrow(bands, "band long, doc_id long")
+    return sketches.select("doc_id", "n_shingles", "signature").mapInArrow(bands, "band long, doc_id long, n_shingles long")
 
 
 def fewest_matches(percent: int, miss: float) -> list[int]:
-    """After 32, 64, ... compared values, the matches that a pair needs to stay.
+    """After 48, 96, ... compared values, the matches that a pair needs to stay.
 
     With a uniform prior the similarity's posterior is a beta distribution,
     whose upper tail is a binomial sum.
@@ -185,22 +187,29 @@ def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sets, "doc_id long, hashes binary")
 
 
-def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+def _similar_size(other: str, percent: int) -> Column:
+    """Sets whose sizes differ too much cannot reach the similarity."""
+    sizes = F.col("n_shingles"), F.col(other)
+    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+
+
+def _hub_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each band's members paired with one hub of the band, another one each turn."""
     order = F.col("component") if turn == 0 else F.xxhash64("component", F.lit(turn))
-    hubs = members.groupBy("band").agg(F.min(F.struct(order.alias("o"), "component", "doc_id")).alias("hub"))
+    hub = F.min(F.struct(order.alias("o"), "component", "doc_id", "n_shingles")).alias("hub")
     return (
-        members.join(hubs, "band")
-        .where("component <> hub.component")
+        members.join(members.groupBy("band").agg(hub), "band")
+        .where((F.col("component") != F.col("hub.component")) & _similar_size("hub.n_shingles", percent))
         .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b"))
         .distinct()
     )
 
 
-def _crossing_pairs(members: DataFrame) -> DataFrame:
+def _crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
     """All pairs that share a band and lie in different components."""
-    other = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    return members.join(other, "band").where("component > other").select(F.col("doc_id").alias("a"), "b").distinct()
+    other = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
+    crossing = (F.col("component") > F.col("other")) & _similar_size("n", percent)
+    return members.join(other, "band").where(crossing).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def near_duplicate_components(
@@ -227,7 +236,7 @@ def near_duplicate_components(
     sets = cut_lineage(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words))
     signatures = classes.select("doc_id", "signature").join(ids, "doc_id", "left_semi")
 
-    links, labels, turn, grown = None, None, 0, True
+    links, labels, turn, linked = None, None, 0, 0
     while True:
         placed = members.withColumn("component", F.col("doc_id"))
         if labels is not None:
@@ -240,11 +249,12 @@ def near_duplicate_components(
         total, crossing = per_band.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
         if not crossing:
             break
-        last = crossing <= total or not grown
-        pairs = _crossing_pairs(placed) if last else _hub_pairs(placed, turn)
+        # Another hub pays only where many pairs are open and the last one linked many.
+        last = turn > 0 and (crossing <= total or linked < total / 100)
+        pairs = _crossing_pairs(placed, percent) if last else _hub_pairs(placed, turn, percent)
         found = cut_lineage(_linked(_likely(pairs, signatures, percent, miss), sets, percent))
-        grown = not found.isEmpty()
-        if grown:
+        linked = found.count()
+        if linked:
             links = found if links is None else links.union(found)
             labels = connected_components(links)
         if last:
