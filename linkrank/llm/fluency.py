@@ -44,12 +44,14 @@ SCORES = "doc_id long, n_words long, log_score double"
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
-    """Integers as ``width`` bytes each, all first bytes first, which compresses well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """Integers as ``width`` bytes each, all first bytes first, and compressed."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(width, -1)
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(width, -1)
     values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
     values[:, :width] = planes.T
     return values.reshape(-1).view("<u8")
