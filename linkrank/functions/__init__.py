@@ -1,33 +1 @@
 """Column expressions for titles, links, namespaces and rank formatting."""
-
-from linkrank.functions.markup import (
-    CONTROL_AND_SPACE,
-    LINK_PATTERN,
-    checked_title_of,
-    has_extra_title,
-    has_title_tags,
-    link_targets,
-    literal_miss_base,
-    namespace_prefix,
-    raw_title,
-    significant12,
-    strip_control,
-    title_of,
-    utf8_length,
-)
-
-__all__ = [
-    "CONTROL_AND_SPACE",
-    "LINK_PATTERN",
-    "checked_title_of",
-    "has_extra_title",
-    "has_title_tags",
-    "link_targets",
-    "literal_miss_base",
-    "namespace_prefix",
-    "raw_title",
-    "significant12",
-    "strip_control",
-    "title_of",
-    "utf8_length",
-]

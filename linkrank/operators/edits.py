@@ -38,24 +38,23 @@ def edit_problem(kind: F.Column, value: F.Column, title: F.Column) -> F.Column:
 
 
 def classify_edits(edits: DataFrame) -> DataFrame:
-    """Unique edits with a ``problem`` column (null for usable edits)."""
-    return unique_edits(edits).withColumn(
+    """Edits with a ``problem`` column (null for usable edits)."""
+    return edits.withColumn(
         "problem", edit_problem(F.col("kind"), F.col("value"), F.col("title"))
     )
 
 
 def bad_edits(edits: DataFrame) -> DataFrame:
-    """``edit_id, title, reason`` for every unusable message."""
-    return classify_edits(edits).where(F.col("problem").isNotNull()).select(
-        "edit_id", "title", F.col("problem").alias("reason")
-    )
+    """``edit_id, title, reason`` for every unusable message, without its payload."""
+    bad = classify_edits(edits).where(F.col("problem").isNotNull())
+    return unique_edits(bad.select("edit_id", "title", F.col("problem").alias("reason")))
 
 
 def latest_versions(edits: DataFrame) -> DataFrame:
     """Each title's latest valid edit: ``title, edit_id, kind, event_time, value``.
 
     Latest means greatest event time, ties broken by greatest edit id;
-    arrival order does not matter. Deletes keep a null value.
+    arrival order and redelivered copies do not matter. Deletes keep a null value.
     """
     valid = classify_edits(edits).where(F.col("problem").isNull())
     newest = valid.groupBy("title").agg(
@@ -70,25 +69,6 @@ def latest_versions(edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_corpus(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Corpus after the edits: lines of unedited titles plus each newest version.
-
-    ``lines`` holds the dump's ``value`` column; ``latest`` comes from
-    :func:`latest_versions`. Non-empty lines whose stripped title (blank
-    included) has a valid edit are replaced by that title's newest value,
-    and dropped when the newest edit is a delete.
-    """
-    edited = latest.select(F.col("title").alias("_edited"))
-    kept = (
-        lines.where(F.length("value") > 0)
-        .withColumn("_title", F.coalesce(title_of(F.col("value")), F.lit("")))
-        .join(edited, F.col("_title") == F.col("_edited"), "left_anti")
-        .select("value")
-    )
-    fresh = latest.where(F.col("kind") != F.lit(DELETE)).select("value")
-    return kept.unionByName(fresh)
-
-
 def merge_summary(summary: DataFrame, latest: DataFrame, fresh_summary: DataFrame) -> DataFrame:
     """Link summary of the corpus after the edits, merged at the summary level.
 

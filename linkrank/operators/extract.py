@@ -42,11 +42,3 @@ def extract_links(lines: DataFrame) -> DataFrame:
         "title",
         F.posexplode(link_targets(F.col("value"))).alias("pos", "target"),
     ).select("line_id", "title", (F.col("pos") + 1).cast("int").alias("ordinal"), "target")
-
-
-def link_occurrences(lines: DataFrame) -> DataFrame:
-    """``src, dst`` per link occurrence on titled lines (a bag: repeats kept)."""
-    titled = titled_lines(lines)
-    return titled.select(
-        F.col("title").alias("src"), F.explode(link_targets(F.col("value"))).alias("dst")
-    )

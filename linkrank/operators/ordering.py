@@ -8,6 +8,8 @@ give each partition's starting offset.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,20 @@ def best_first(rank: str = "rank", title: str = "title", tolerant: bool = True)
     return [key.desc(), F.col(title).asc()]
 
 
+def running_totals(df: DataFrame, order: list[Column], weight: Column, name: str) -> DataFrame:
+    """Adds the sum of the integer ``weight`` over all rows up to each one in the given total order."""
+    spark = df.sparkSession
+    ordered = df.withColumn("_w", weight).repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(ordered.withColumn("_rid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
+    # One row per partition reaches the driver: bounded by the partition count.
+    sizes = {row["_part"]: row["_n"] for row in tagged.groupBy(part.alias("_part")).agg(F.sum("_w").alias("_n")).collect()}
+    starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
+    start = F.element_at(F.array(*map(F.lit, starts)).cast("array<long>"), (part + 1).cast("int"))
+    within = F.sum("_w").over(Window.partitionBy(part).orderBy("_rid"))
+    return tagged.withColumn(name, start + within).drop("_rid", "_w")
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds consecutive 1-based positions in the given total order."""
     spark = df.sparkSession

@@ -5,7 +5,7 @@ Each public function takes ``(spark, table_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.edits import bad_edits, latest_versions, merge_summary, unique_edits
@@ -159,11 +159,23 @@ def rerank_after_edits(spark: SparkSession, table_dir: str) -> DataFrame:
 RERANK_AFTER_EDITS_SQL = _on_merged("," + START_RANKS_CTE + "," + rank_steps_cte(10) + "\nSELECT title, rank FROM r10")
 
 
+def _utc_date(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def _utc_hour(time: str) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def late_edit_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per event day: edits, edits more than an hour late, and the longest delay."""
     edits = unique_edits(_edits(spark, table_dir))
     delay_us = F.unix_micros("arrival_time") - F.unix_micros("event_time")
-    return edits.groupBy(F.to_date("event_time").alias("event_date")).agg(
+    return edits.groupBy(_utc_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).cast("long").alias("edits"),
         F.sum(F.when(delay_us > F.lit(3_600_000_000), 1).otherwise(0)).cast("long").alias("late_edits"),
         F.max(delay_us).alias("_max_us"),
@@ -184,7 +196,7 @@ FROM uniq GROUP BY 1"""
 def edits_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     """Edits, distinct titles and deletes per event-time hour, each message once."""
     edits = unique_edits(_edits(spark, table_dir))
-    return edits.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+    return edits.groupBy(_utc_hour("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("long").alias("edits"),
         F.countDistinct("title").cast("long").alias("titles"),
         F.sum(F.when(F.col("kind") == "delete", 1).otherwise(0)).cast("long").alias("deletes"),

@@ -287,26 +287,23 @@ SELECT line_id, file, byte_offset, issue FROM checked WHERE issue IS NOT NULL"""
 def repeated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Non-empty lines that occur more than once byte for byte.
 
-    Lines are grouped by a SHA-256 digest first, so only the digests (not
-    the text) cross the shuffle; the text of candidate groups is then
-    compared exactly.
+    Lines are grouped by length and SHA-256 digest; the text itself never
+    crosses the shuffle.
     """
-    lines = _dump(spark, table_dir).where(F.length("value") > 0).select(
-        "line_id", "value", F.sha2(F.col("value"), 256).alias("digest")
-    )
-    repeated = (
-        lines.groupBy("digest").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2).select("digest")
+    value = F.col("value")
+    lines = _dump(spark, table_dir).where(F.length(value) > 0).select(
+        "line_id", F.sha2(value, 256).alias("digest"), F.length(value).alias("value_length"), title_of(value).alias("title")
     )
-    candidates = lines.join(repeated, "digest", "left_semi")
-    groups = candidates.groupBy("digest", "value").agg(
-        F.count(F.lit(1)).cast("long").alias("copies"), F.min("line_id").alias("first_line_id")
-    ).where(F.col("copies") >= 2)
-    title = title_of(F.col("value"))
-    return groups.select(
-        "first_line_id",
-        F.when(F.length(title) > 0, title).alias("title"),
-        "copies",
-        F.length("value").cast("int").alias("value_length"),
+    return (
+        lines.groupBy("digest", "value_length", "title")
+        .agg(F.count(F.lit(1)).cast("long").alias("copies"), F.min("line_id").alias("first_line_id"))
+        .where(F.col("copies") >= 2)
+        .select(
+            "first_line_id",
+            F.when(F.length("title") > 0, F.col("title")).alias("title"),
+            "copies",
+            F.col("value_length").cast("int").alias("value_length"),
+        )
     )
 
 
@@ -469,16 +466,16 @@ FROM located GROUP BY 1, 2"""
 
 
 def _near_form(text: F.Column) -> F.Column:
-    """Loose form of a link target or title: text before ``|``/``#``, trimmed,
-    underscores as spaces, lower case."""
-    return F.lower(F.replace(literal_miss_base(text), F.lit("_"), F.lit(" ")))
+    """Loose form of a link target or title: underscores as spaces, lower case."""
+    return F.lower(F.replace(text, F.lit("_"), F.lit(" ")))
 
 
 def near_miss_targets(spark: SparkSession, table_dir: str) -> DataFrame:
     """Links that miss a page only by case, underscores, a label or a section.
 
     One row per target that is no page but whose loose form (see
-    ``_near_form``) equals the loose form of at least one title: target,
+    ``_near_form``), whole or cut before a label or section, equals that of at
+    least one title: target,
     occurrences, linking_pages, page (the smallest such title) and
     candidates (how many titles share that form). Titles are grouped by form
     first, so a target meets one row per form, never every similar title.
@@ -489,8 +486,15 @@ def near_miss_targets(spark: SparkSession, table_dir: str) -> DataFrame:
         .groupBy(_near_form(F.col("title")).alias("form"))
         .agg(F.min("title").alias("page"), F.count(F.lit(1)).cast("long").alias("candidates"))
     )
-    missing = profile.target_table(summary).where(~F.col("is_page")).withColumn("form", _near_form(F.col("target")))
-    return missing.join(forms, "form").select("target", "occurrences", "linking_pages", "page", "candidates")
+    target = F.col("target")
+    tried = F.array_distinct(F.array(_near_form(target), _near_form(literal_miss_base(target))))
+    missing = profile.target_table(summary).where(~F.col("is_page")).withColumn("form", F.explode(tried))
+    return (
+        missing.where(F.col("form") != "")
+        .join(forms, "form")
+        .groupBy("target", "occurrences", "linking_pages")
+        .agg(F.min("page").alias("page"), F.sum("candidates").alias("candidates"))
+    )
 
 
 NEAR_MISS_TARGETS_SQL = (
@@ -498,15 +502,18 @@ NEAR_MISS_TARGETS_SQL = (
     + _PROFILE_CTES
     + r""",
 forms AS (
-  SELECT lower(replace(regexp_replace(regexp_extract(title, '^([^|#]*)', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '_', ' ')) AS form,
+  SELECT lower(replace(title, '_', ' ')) AS form,
          min(title) AS page, count(*) AS candidates
   FROM pages GROUP BY 1
 ),
 missing AS (
+  SELECT target, occurrences, linking_pages, lower(replace(target, '_', ' ')) AS form
+  FROM target_stats WHERE NOT is_page
+  UNION
   SELECT target, occurrences, linking_pages,
          lower(replace(regexp_replace(regexp_extract(target, '^([^|#]*)', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '_', ' ')) AS form
   FROM target_stats WHERE NOT is_page
 )
-SELECT m.target, m.occurrences, m.linking_pages, f.page, f.candidates
-FROM missing m JOIN forms f ON f.form = m.form"""
+SELECT m.target, m.occurrences, m.linking_pages, min(f.page) AS page, CAST(sum(f.candidates) AS BIGINT) AS candidates
+FROM missing m JOIN forms f ON f.form = m.form WHERE m.form <> '' GROUP BY 1, 2, 3"""
 )

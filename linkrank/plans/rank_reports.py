@@ -7,6 +7,8 @@ function takes ``(spark, table_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,11 +145,19 @@ FROM r{i} a JOIN r{prev} b ON a.title = b.title""",
 )
 
 
+def steps_to_fixed_point(pages: int, tolerance: float, damping: float = DAMPING) -> int:
+    """Steps after which ranks of ``pages`` pages are within ``tolerance`` of the fixed point.
+
+    The ranks at the start and at the fixed point sum to at most ``pages``
+    each in distance, and every step shrinks the distance by ``damping``.
+    """
+    return math.ceil(math.log(max(pages, 1) / (tolerance * (1.0 - damping))) / -math.log(damping))
+
+
 def rank_until_converged(
     spark: SparkSession,
     table_dir: str,
     tolerance: float = 1e-7,
-    max_iterations: int = 1000,
     check_every: int = 6,
 ) -> DataFrame:
     """Ranks until the update stops changing them: the step's fixed point.
@@ -157,15 +167,18 @@ def rank_until_converged(
     the fixed point is at most ``d^k / (1 - d^k)`` times the L1 change over
     the round. Iteration stops once that bound is below ``tolerance`` times
     the smallest possible rank ``1 - d``, which makes every page's rank
-    correct to that relative tolerance. The check compares two saved states,
-    which are partitioned alike, so it adds no shuffle.
+    correct to that relative tolerance. Over very many pages rounding can keep
+    the sum of changes above the bound; the number of steps after which any
+    start lies within it follows from the page count, and ends the loop too.
+    The check compares two saved states, which are partitioned alike, so it
+    adds no shuffle.
     """
     run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
     ranks = save_state(initial_ranks(run.graph, run.total))
     factor = DAMPING**check_every
     bound = tolerance * (1.0 - DAMPING) * (1.0 - factor) / factor
-    done = 0
-    while done < max_iterations:
+    done, enough = 0, steps_to_fixed_point(run.graph.pages.count(), tolerance)
+    while done < enough:
         nxt = iterate_ranks(run.graph, ranks, check_every)
         done += check_every
         change = nxt.join(ranks.withColumnRenamed("rank", "before"), "title").agg(

@@ -16,8 +16,8 @@ from linkrank.functions.markup import namespace_prefix, significant12
 from linkrank.operators.graph import line_count, link_summary
 from linkrank.operators.ordering import (
     best_first,
-    number_rows,
     ranked_positions as positions_of,
+    running_totals,
     top_k,
     top_k_per_group,
 )
@@ -130,21 +130,21 @@ def rank_percentiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pages, min, mean, max and the 50/90/99/99.9th percentile ranks.
 
     ``pq`` is the smallest rank r with at least ``q * pages`` pages at or
-    below r: the value at ascending position ``ceil(q * pages)``. Positions
-    come from a distributed numbering, so no task sees all ranks.
+    below r. Pages are first counted per distinct rank, so that many tied
+    pages are one row, and the counts are then added up in rank order.
     """
-    ranks = dump_ranks(spark, table_dir).select("rank")
-    numbered = number_rows(ranks, [F.col("rank").asc()], "_row")
-    pages = numbered.count()
+    ranks = dump_ranks(spark, table_dir).groupBy("rank").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_totals(ranks, [F.col("rank").asc()], F.col("n"), "_below")
+    pages = placed.agg(F.sum("n")).first()[0] or 0
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
     picks = [
-        F.max(F.when(F.col("_row") == F.lit(max(1, math.ceil(q * pages))), F.col("rank"))).alias(name)
+        F.min(F.when(F.col("_below") >= F.lit(max(1, math.ceil(q * pages))), F.col("rank"))).alias(name)
         for name, q in wanted.items()
     ]
-    return numbered.agg(
-        F.count(F.lit(1)).alias("pages"),
+    return placed.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("pages"),
         F.min("rank").alias("min_rank"),
-        F.avg("rank").alias("mean_rank"),
+        (F.sum(F.col("rank") * F.col("n")) / F.sum("n")).alias("mean_rank"),
         F.max("rank").alias("max_rank"),
         *picks,
     )

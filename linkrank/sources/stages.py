@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def numbered_folders(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
     """Numbers of the complete (``_SUCCESS``) subfolders named ``<prefix><n>``."""
     fs, jpath = _hadoop_fs(spark, path)

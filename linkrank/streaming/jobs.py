@@ -22,6 +22,8 @@ from linkrank.plans.corpus_sql import PARSED_LINES_CTE
 from linkrank.plans.edit_jobs import EDITS_CTE, RERANK_AFTER_EDITS_SQL
 from linkrank.plans.extraction import LINK_GRAPH_SQL
 from linkrank.sources.scratch import cut_lineage, fresh_folder
+from linkrank.sources.stages import is_folder
+from linkrank.sources.tables import table_path
 from linkrank.streaming.sinks import append_batch, append_changes, read_current, read_snapshot, replace_snapshot
 from linkrank.streaming.sources import dump_line_stream, edit_stream
 
@@ -186,12 +188,18 @@ def merged_ranks(spark: SparkSession, pairs_sink: str, pages_sink: str, iteratio
 # --- whole jobs over a folder of tables ---------------------------------------------
 
 
+def _files(spark: SparkSession, table_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, be it a folder of parts or a single file."""
+    path = table_path(table_dir, name)
+    return (path, "*.parquet") if is_folder(spark, path) else (table_dir, f"{name}.parquet")
+
+
 def _dump_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    return dump_line_stream(spark, table_dir, "dump_lines.parquet")
+    return dump_line_stream(spark, *_files(spark, table_dir, "dump_lines"))
 
 
 def _edit_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    return edit_stream(spark, table_dir, "page_edits.parquet")
+    return edit_stream(spark, *_files(spark, table_dir, "page_edits"))
 
 
 def stream_line_count(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -75,3 +75,10 @@ def test_read_corpus_several_locations(spark, tmp_path):
     (tmp_path / "two.txt").write_text("<title>B</title>\n")
     lines = read_corpus(spark, [str(tmp_path / "a"), str(tmp_path / "t*.txt")])
     assert sorted(r.value for r in lines.collect()) == ["", "<title>A</title>[[B]]", "<title>A</title>[[B]]", "<title>B</title>"]
+
+
+def test_title_with_carriage_return_stays_one_line(spark):
+    # A made-up title with a carriage return inside.
+    path = fresh_folder(spark, "test-return")
+    write_ranking_file(spark.createDataFrame([("a\rb", 2.0), ("c", 1.0)], "title string, rank double"), path, best_first(tolerant=False))
+    assert sorted(r.value for r in read_file_lines(spark, path).collect()) == ["a\rb\t2.0", "c\t1.0"]

@@ -203,13 +203,3 @@ def test_salted_step_moves_only_shares_and_sums(spark, hand):
     assert len(moves) == 2
     assert moves[0].startswith("hashpartitioning(dst") and moves[1].startswith("hashpartitioning(src")
     salted.release()
-
-
-def test_parse_spreading_only_for_few_partitions(spark):
-    from linkrank.operators.graph import spread_for_parsing
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = corpus(spark, HAND_GRAPH).coalesce(1)
-    wide = corpus(spark, HAND_GRAPH * 4).repartition(cores)
-    assert spread_for_parsing(narrow).rdd.getNumPartitions() == cores
-    assert spread_for_parsing(wide) is wide

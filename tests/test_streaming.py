@@ -120,3 +120,14 @@ def test_edits_per_hour_drops_data_behind_the_watermark(spark, tmp_path):
     # hour 0 arrived after it closed and is not counted anywhere.
     assert len(rows) == 2
     assert got == {0: (1, 0), 1: (1, 1)}
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(f"{sf_small}/dump_lines.parquet")
+    edits = spark.read.parquet(f"{sf_small}/page_edits.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "dump_lines.parquet"))
+    edits.repartition(3).write.parquet(str(tmp_path / "page_edits.parquet"))
+    for job in (jobs.stream_line_count, jobs.stream_edit_upsert):
+        parts, single = job(spark, str(tmp_path)), job(spark, sf_small)
+        assert single.count() > 0
+        assert parts.exceptAll(single).isEmpty() and single.exceptAll(parts).isEmpty()
