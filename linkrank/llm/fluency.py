@@ -17,7 +17,7 @@ documents count as often as they occur; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ ORDER = 3
 BACKOFF = 0.4
 LEAST_COUNT = 2
 _BATCH_BYTES = 16 << 20
-_PART_WORDS = 1_500_000
+_PART_WORDS = 1_000_000
 _HASH_BITS = 48
 
 TEXTS = "batch string, doc_ids array<long>, n_words array<long>, vocabulary binary, codes binary"
@@ -130,24 +130,25 @@ def _add_up(blocks: pa.Table) -> pa.Table:
     )
 
 
-def _log_scores(row: dict, totals: dict[int, np.ndarray], words: int, order: int, backoff: float, least: int) -> np.ndarray:
+def _log_scores(row: dict, totals: Callable[[int], np.ndarray], words: int, order: int, backoff: float, least: int) -> np.ndarray:
     """Running sum of the words' logarithmic scores, from 0 before the first."""
-    counts, log = {}, None
+    shorter, log = None, None
     for size in range(1, order + 1):
         hashes, last = _grams(row, size)
         found = np.zeros(sum(row["n_words"]), dtype=np.float64)
         if len(hashes):
-            found[last] = totals[size][np.searchsorted(_distinct(hashes)[0], hashes)]
-        counts[size] = found
+            found[last] = totals(size)[np.searchsorted(_distinct(hashes)[0], hashes)]
+        del hashes
         if size == 1:
             log = np.log(found / max(words, 1))
         else:
             seen = np.flatnonzero(found >= least)
-            log = log + np.log(backoff)
-            log[seen] = np.log(found[seen] / counts[size - 1][seen - 1])
+            log += np.log(backoff)
+            log[seen] = np.log(found[seen] / shorter[seen - 1])
             first = np.ones(len(found), dtype=bool)
             first[last] = False
             log[first] -= np.log(backoff)
+        shorter = found
     return np.concatenate(([0.0], np.cumsum(log)))
 
 
@@ -161,10 +162,12 @@ def score_documents(
     answers = ngram_blocks(texts, order, parts).groupBy("part").applyInArrow(_add_up, TOTALS)
 
     def score(batch: pa.Table, answered: pa.Table) -> pa.Table:
-        (row,), totals = batch.to_pylist(), {}
-        for size in range(1, order + 1):
+        (row,) = batch.to_pylist()
+
+        def totals(size: int) -> np.ndarray:
             own = answered.filter(pc.equal(answered.column("size"), size)).sort_by("part")
-            totals[size] = np.concatenate([np.zeros(0), *(_unpack(t, 5) for t in own.column("totals").to_pylist())])
+            return np.concatenate([_unpack(t.as_py(), 5) for t in own.column("totals")])
+
         sums = _log_scores(row, totals, words, order, backoff, least_count)
         ends = np.cumsum(row["n_words"])
         logs = sums[ends] - sums[ends - np.array(row["n_words"])]
