@@ -12,8 +12,9 @@ linked when the shared runs make up at least ``percent`` of all their runs.
    dropped as soon as the posterior probability that its similarity reaches
    the threshold is below ``miss``. Survivors are verified on their full sets.
 4. Links join documents to components. A band shared by many documents is not
-   expanded into all pairs: its members are first compared with one hub, and
-   only pairs that still lie in different components are compared afterwards.
+   expanded into all pairs: its members are first compared with one hub.
+   Documents whose bands still hold several components are then matched on
+   their rarest runs, which loses no pair of the required similarity.
 
 Defined results: a null or empty text has no runs and is linked with nothing;
 fewer words than a run count as one run; rows that share a doc_id count as one
@@ -27,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
@@ -205,11 +206,61 @@ def _hub_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     )
 
 
-def _crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a band and lie in different components."""
-    other = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
-    crossing = (F.col("component") > F.col("other")) & _similar_size("n", percent)
-    return members.join(other, "band").where(crossing).select(F.col("doc_id").alias("a"), "b").distinct()
+def _run_rows(sets: DataFrame) -> DataFrame:
+    """``doc_id, run``: one row for each run of each set."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                hashes = np.frombuffer(batch.column("hashes")[at].as_buffer(), dtype="<i8")
+                ids = np.full(len(hashes), batch.column("doc_id")[at].as_py(), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], names=["doc_id", "run"])
+
+    return sets.select("doc_id", "hashes").mapInArrow(rows, "doc_id long, run long")
+
+
+def _rarest_runs(open_docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``run`` with the columns of ``open_docs``: enough of each document's rarest runs.
+
+    Two sets of the required similarity share at least ``percent`` of the
+    runs of either, so they share one of the others plus one, in any order
+    that both follow. Rarest first, a passage that thousands of otherwise
+    different documents repeat comes last and brings none of them together.
+    """
+    every = cut_lineage(_run_rows(sets.join(open_docs.select("doc_id"), "doc_id", "left_semi")))
+    common = every.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_doc = Window.partitionBy("doc_id")
+    placed = (
+        every.join(common, "run")
+        .withColumn("place", F.row_number().over(of_doc.orderBy("holders", "run")))
+        .withColumn("n_common", F.count("*").over(of_doc))
+        .join(open_docs, "doc_id")
+    )
+    # Runs that no other document has come first and match nothing.
+    needed = F.floor((100 - percent) * F.col("n_shingles") / 100) + 1
+    return placed.where(F.col("place") + F.col("n_shingles") - F.col("n_common") <= needed).drop("place", "n_common", "holders")
+
+
+def _crossing_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components, of documents whose bands hold several components.
+
+    They are matched on their rarest runs. Each run's largest component only
+    stands on one side of the join, so its members never meet each other.
+    """
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_docs = cut_lineage(members.join(mixed, "band", "left_semi").select("doc_id", "component", "n_shingles").distinct())
+    keys = cut_lineage(_rarest_runs(open_docs, sets, percent))
+    sizes = keys.groupBy("run", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("run").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("k"))
+    smaller = keys.join(largest.where("k > 1"), "run").where("component != largest")
+    other = keys.select("run", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
+    crossing = (F.col("other") == F.col("largest")) | (F.col("component") > F.col("other"))
+    return (
+        smaller.join(other, "run")
+        .where(crossing & _similar_size("n", percent))
+        .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
+        .distinct()
+    )
 
 
 def near_duplicate_components(
@@ -251,7 +302,7 @@ def near_duplicate_components(
             break
         # Another hub pays only where many pairs are open and the last one linked many.
         last = turn > 0 and (crossing <= total or linked < total / 100)
-        pairs = _crossing_pairs(placed, percent) if last else _hub_pairs(placed, turn, percent)
+        pairs = _crossing_pairs(placed, sets, percent) if last else _hub_pairs(placed, turn, percent)
         found = cut_lineage(_linked(_likely(pairs, signatures, percent, miss), sets, percent))
         linked = found.count()
         if linked:

@@ -56,6 +56,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_a_passage_in_otherwise_different_texts_links_only_near_copies(spark):
+    passage = prose(11, 70)
+    own = [prose(100 + k, 28, 4000) for k in range(90)]
+    texts = [f"{passage} {text}" for text in own] + [f"{passage} {text} ending {k}" for k, text in enumerate(own[:30])]
+    rows = near_duplicates.near_duplicate_components(documents(spark, texts), shingle_words=4).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == brute_components(texts, 4, 80)
+    assert len({r.component_id for r in rows}) == 90
+
+
 def test_fewest_matches_rarely_drop_a_link():
     for step, least in enumerate(near_duplicates.fewest_matches(80, 1e-6), 1):
         n = step * near_duplicates.STEP
