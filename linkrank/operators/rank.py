@@ -22,10 +22,10 @@ possible and no single key can overload one task:
   buckets (one small, page-sized shuffle), joined to the edges in place,
   summed per target with map-side partial aggregation (so a hub target
   receives at most one row per map task), and joined back to the pages.
-* The step's joins are pinned to shuffled hash joins. Their persisted sides
-  are already partitioned on the join key, so no side moves; without the
-  hint Spark would re-broadcast a small page table at every step, and a
-  large one would need sorting for a merge join.
+* The step's joins are pinned to merge joins, which can spill. Their
+  persisted sides are already partitioned and sorted on the join key, so
+  neither moves nor is sorted again; without the hint Spark would
+  re-broadcast a small page table at every step.
 """
 
 from __future__ import annotations
@@ -103,6 +103,7 @@ def prepare_rank_graph(
         )
         .select("title", "lines", "out_degree", fanout.alias("fanout"))
         .repartition(parts, "title")
+        .sortWithinPartitions("title")
         .persist()
     )
     is_page = F.length("title") > 0
@@ -116,7 +117,7 @@ def prepare_rank_graph(
     if hot_pages == 0:
         # No page needs splitting: edges are partitioned by source alone.
         edges = links.select("src", F.lit(0).alias("salt"), "dst", F.col("n").cast("long").alias("n"))
-        edges = _materialised(edges.repartition(parts, "src").persist())
+        edges = _materialised(edges.repartition(parts, "src").sortWithinPartitions("src").persist())
         return RankGraph(pages=pages, edges=edges, salted=False, total_lines=total)
     hot = pages.where(F.col("fanout") > 1).select(F.col("title").alias("hot_title"), "fanout")
     side = F.broadcast(hot) if hot_pages <= MAX_BROADCAST_HOT_PAGES else hot
@@ -125,7 +126,7 @@ def prepare_rank_graph(
         F.when(F.col("fanout").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("fanout"))).cast("int"),
     )
     edges = salted.select("src", "salt", "dst", F.col("n").cast("long").alias("n"))
-    edges = _materialised(edges.repartition(parts, "src", "salt").persist())
+    edges = _materialised(edges.repartition(parts, "src", "salt").sortWithinPartitions("src", "salt").persist())
     return RankGraph(pages=pages, edges=edges, salted=True, total_lines=total)
 
 
@@ -144,7 +145,7 @@ def initial_ranks(graph: RankGraph, total_lines: int) -> DataFrame:
 
 def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``src, salt, share``: each linking page's rank split per occurrence, per bucket."""
-    joined = ranks.join(graph.pages.hint("shuffle_hash"), "title").where(F.col("out_degree") > 0)
+    joined = ranks.join(graph.pages.hint("merge"), "title").where(F.col("out_degree") > 0)
     share = (F.col("rank") / F.col("out_degree")).alias("share")
     if not graph.salted:
         return joined.select(F.col("title").alias("src"), share)
@@ -158,7 +159,7 @@ def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 def edge_contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``src, dst, n, contribution``: rank each distinct link passes on."""
     shares = page_shares(graph, ranks)
-    return graph.edges.join(shares.hint("shuffle_hash"), graph.edge_keys).select(
+    return graph.edges.join(shares.hint("merge"), graph.edge_keys).select(
         "src", "dst", "n", (F.col("n") * F.col("share")).alias("contribution")
     )
 
@@ -175,7 +176,7 @@ def known_page_inbound(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     their rank is lost.
     """
     inbound = inbound_totals(graph, ranks).withColumnRenamed("dst", "title")
-    return graph.pages.select("title").join(inbound.hint("shuffle_hash"), "title", "left").select(
+    return graph.pages.select("title").join(inbound.hint("merge"), "title", "left").select(
         "title", F.coalesce(F.col("inbound"), F.lit(0.0)).alias("inbound")
     )
 

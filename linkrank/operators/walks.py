@@ -1,48 +1,29 @@
 """Approximate ranks by simulating damped random walks (Monte Carlo).
 
-``walkers`` walks start at every page. At each step a walk stops with
-probability ``1 - d``; otherwise it follows one of its page's link
-occurrences chosen uniformly (so repeated links weigh more), and it ends at
-a page without links or at a target that is not a page. Every visit to a
-page is counted, including the start. Because the update's fixed point is
-``r = (1 - d) * SUM_k (d M^T)^k 1``, the estimate
+``walkers`` walks start at every page. At each step a walk goes on with
+probability ``d`` along one of its page's link occurrences (so repeated links
+weigh more); it ends at a page without links or at a target that is not a
+page. Every visit to a page is counted, including the start. Because the
+update's fixed point is ``r = (1 - d) * SUM_k (d M^T)^k 1``, the estimate
 ``(1 - d) * visits(p) / walkers`` converges to it as walkers grow.
 
-The choice of a link is an equi-join, never a range join: each page's link
-occurrences are numbered ``0 .. deg - 1`` in an index keyed by
-``(src, slot)``, and a walk draws ``slot = floor(u * deg)``. The numbering
-uses windows over a page's hash buckets (see ``rank``), which are bounded in
-size, so a page with a huge number of links is still numbered in parallel.
+Walks are carried as one count per page, not as rows. Each link passes on its
+expected number of walks, rounded up or down at random so that the mean stays
+right. The counts are summed per target before they meet, so a hub that holds
+most walks is still one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank import DAMPING, RankGraph
+from linkrank.operators.rank import DAMPING, RankGraph, edge_contributions
 from linkrank.sources.scratch import cut_lineage
 
 
-def occurrence_index(graph: RankGraph) -> DataFrame:
-    """``src, slot, dst``: one row per link occurrence, slots ``0 .. deg - 1``."""
-    edges = graph.edges
-    in_bucket = Window.partitionBy("src", "salt").orderBy("dst").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = edges.withColumn("_before", F.coalesce(F.sum("n").over(in_bucket), F.lit(0)))
-    bucket_sizes = edges.groupBy("src", "salt").agg(F.sum("n").alias("_size"))
-    by_salt = Window.partitionBy("src").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(by_salt), F.lit(0))).select(
-        "src", "salt", "_offset"
-    )
-    placed = numbered.join(offsets, ["src", "salt"])
-    start = F.col("_offset") + F.col("_before")
-    return placed.select(
-        "src",
-        F.explode(F.sequence(start, start + F.col("n") - 1)).alias("slot"),
-        "dst",
-    )
-
-
 def random_walk_ranks(
     graph: RankGraph,
     walkers: int = 32,
@@ -51,36 +32,26 @@ def random_walk_ranks(
 ) -> DataFrame:
     """Monte Carlo estimate of every page's rank: ``title, rank``.
 
-    Every walk runs until it stops; none is cut short. Each step ends a walk
-    with probability ``1 - d``, so the number of live walks shrinks
-    geometrically and the loop ends after about ``log(walks) / log(1 / d)``
-    steps. Each step's walks are written under the checkpoint folder, so
-    their random choices are fixed before they are counted and moved on.
+    Every walk runs until it stops; none is cut short. The number of live
+    walks shrinks geometrically, so the loop ends after about
+    ``log(walks) / log(1 / d)`` steps. Each step's counts are written under
+    the checkpoint folder, which fixes their random choices before they are
+    counted and moved on.
     """
-    pages = graph.pages.select("title", "out_degree")
-    index = cut_lineage(occurrence_index(graph))
-    walks = cut_lineage(pages.select(F.col("title").alias("node"), F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("walk")))
-    visits = [walks.groupBy("node").agg(F.count(F.lit(1)).alias("v"))]
-    step = 0
+    titles = graph.pages.select("title")
+    visits = [titles.withColumn("rank", F.lit(float(walkers)))]
     while True:
-        step += 1
-        moving = (
-            walks.join(pages, walks["node"] == pages["title"])
-            .where((F.col("out_degree") > 0) & (F.rand(seed + 2 * step) < F.lit(damping)))
-            .select("walk", "node", F.floor(F.rand(seed + 2 * step + 1) * F.col("out_degree")).cast("long").alias("slot"))
-        )
-        moved = moving.join(index, (moving["node"] == index["src"]) & (moving["slot"] == index["slot"])).select(
-            F.col("dst").alias("node"), "walk"
+        passed = F.floor(F.col("contribution") * damping + F.rand(seed + len(visits))).cast("double")
+        moved = (
+            edge_contributions(graph, visits[-1])
+            .select(F.col("dst").alias("title"), passed.alias("walks"))
+            .where("walks > 0")
+            .groupBy("title")
+            .agg(F.sum("walks").alias("rank"))
         )
-        walks = cut_lineage(moved.join(pages.select(F.col("title").alias("node")), "node", "left_semi"))
+        walks = cut_lineage(moved.join(titles, "title", "left_semi"))
         if walks.isEmpty():
             break
-        visits.append(walks.groupBy("node").agg(F.count(F.lit(1)).alias("v")))
-    total = visits[0]
-    for part in visits[1:]:
-        total = total.unionByName(part)
-    counted = total.groupBy("node").agg(F.sum("v").alias("visits"))
-    scale = (1.0 - damping) / walkers
-    return graph.pages.select("title").join(counted, graph.pages["title"] == counted["node"], "left").select(
-        "title", (F.coalesce(F.col("visits"), F.lit(0)) * F.lit(scale)).alias("rank")
-    )
+        visits.append(walks)
+    share = F.sum("rank") * F.lit((1.0 - damping) / walkers)
+    return reduce(DataFrame.unionByName, visits).groupBy("title").agg(share.alias("rank"))

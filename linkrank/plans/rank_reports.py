@@ -18,6 +18,7 @@ from linkrank.operators.rank import (
     DAMPING,
     ITERATIONS,
     RankGraph,
+    inbound_totals,
     initial_ranks,
     iterate_ranks,
     rank_step,
@@ -44,46 +45,32 @@ def _all_states(graph: RankGraph, start: DataFrame, iterations: int) -> list[Dat
     return states
 
 
-def _page_facts(graph: RankGraph) -> DataFrame:
-    """``title, out_degree, missing``: link occurrences of each page to non-pages.
-
-    Edges are pre-aggregated per target before meeting the page list, so a
-    hub target is one row in that join.
-    """
-    per_target = graph.edges.groupBy("dst").agg(F.sum("n").alias("_n"))
-    missing_targets = per_target.join(
-        graph.pages.select(F.col("title").alias("dst")), "dst", "left_anti"
-    ).select("dst")
-    missing = (
-        graph.edges.join(missing_targets, "dst", "left_semi")
-        .groupBy("src")
-        .agg(F.sum("n").alias("missing"))
-    )
-    return graph.pages.join(missing, graph.pages["title"] == missing["src"], "left").select(
-        "title", "out_degree", F.coalesce(F.col("missing"), F.lit(0)).alias("missing")
-    )
-
-
 def rank_mass_by_iteration(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per iteration 0..10: total and maximum rank, share lost to missing targets,
     and rank held by dead-end pages."""
     run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
-    facts = cut_lineage(_page_facts(run.graph))
-    states = _all_states(run.graph, initial_ranks(run.graph, run.total), ITERATIONS)
+    graph = run.graph
+    states = _all_states(graph, initial_ranks(graph, run.total), ITERATIONS)
+    known = graph.pages.select(F.col("title").alias("dst"))
     rows = []
     for i, state in enumerate(states):
-        joined = state.join(facts, "title")
-        lost = F.when(F.col("out_degree") > 0, F.col("rank") * F.col("missing") / F.col("out_degree")).otherwise(0.0)
+        iteration = F.lit(i).cast("int").alias("iteration")
+        dead_end = F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dead_end_rank")
         rows.append(
-            joined.agg(
-                F.lit(i).cast("int").alias("iteration"),
-                F.sum("rank").alias("total_rank"),
-                F.max("rank").alias("max_rank"),
-                F.coalesce(F.sum(lost), F.lit(0.0)).alias("lost_share"),
-                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dead_end_rank"),
-            )
+            state.join(graph.pages, "title").agg(iteration, F.sum("rank").alias("total_rank"), F.max("rank").alias("max_rank"), dead_end)
         )
-    result = cut_lineage(reduce(DataFrame.unionByName, rows))
+        # Shares are summed per target first: a missing hub is one row when it meets the pages.
+        lost = inbound_totals(graph, state).join(known, "dst", "left_anti")
+        rows.append(lost.agg(iteration, F.sum("inbound").alias("lost_share")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    result = cut_lineage(
+        every.groupBy("iteration").agg(
+            F.sum("total_rank").alias("total_rank"),
+            F.max("max_rank").alias("max_rank"),
+            F.coalesce(F.sum("lost_share"), F.lit(0.0)).alias("lost_share"),
+            F.coalesce(F.sum("dead_end_rank"), F.lit(0.0)).alias("dead_end_rank"),
+        )
+    )
     run.release()
     return result
 

@@ -24,6 +24,7 @@ from linkrank.operators.rank import (
     prepare_rank_graph,
     rank_step,
 )
+from linkrank.operators.walks import random_walk_ranks
 from linkrank.plans.runs import rank_lines
 from linkrank.sources.stages import load_stage, save_stage
 from linkrank.sources.scratch import fresh_folder
@@ -153,6 +154,7 @@ def test_step_plan_has_no_python_and_no_edge_shuffle(spark, hand):
     step = rank_step(graph, rank_step(graph, initial_ranks(graph, 7)))
     plan = step._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert "ShuffledHashJoin" not in plan and "BroadcastHashJoin" not in plan
     step.collect()
     # Only the per-target sums move: one exchange per step, on dst; the
     # persisted pages and edges are read where they are.
@@ -176,21 +178,16 @@ def exchanges_outside_cache(plan) -> list[str]:
     return found
 
 
-def test_walk_index_numbers_every_occurrence(spark, hand):
-    """Brute force: the index holds each page's occurrences once, slots 0..deg-1."""
-    from linkrank.operators.walks import occurrence_index
-
-    summary, _ = hand
-    for graph in (prepare_rank_graph(summary), prepare_rank_graph(summary, targets_per_bucket=1, max_fanout=2)):
-        rows = occurrence_index(graph).collect()
-        by_src = {}
-        for r in rows:
-            by_src.setdefault(r.src, []).append((r.slot, r.dst))
-        for src, targets in HAND_GRAPH_OUTLINKS.items():
-            got = sorted(by_src.get(src, []))
-            assert [slot for slot, _ in got] == list(range(len(targets)))
-            assert sorted(dst for _, dst in got) == sorted(targets)
-        graph.release()
+def test_many_walks_meet_the_fixed_point(spark, hand):
+    summary, graph = hand
+    exact = as_dict(iterate_ranks(graph, initial_ranks(graph, 7), 60))
+    salted = prepare_rank_graph(summary, targets_per_bucket=1, max_fanout=2)
+    for layout in (graph, salted):
+        walked = as_dict(random_walk_ranks(layout, walkers=100_000))
+        assert set(walked) == set(exact)
+        for title, rank in exact.items():
+            assert walked[title] == pytest.approx(rank, rel=0.01)
+    salted.release()
 
 
 def test_salted_step_moves_only_shares_and_sums(spark, hand):
