@@ -220,32 +220,39 @@ def _run_rows(sets: DataFrame) -> DataFrame:
 
 
 def _rarest_runs(open_docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``run`` with the columns of ``open_docs``: enough of each document's rarest runs.
+    """``run, rest`` with the columns of ``open_docs``: enough of each document's rarest runs.
 
-    Two sets of the required similarity share at least ``percent`` of the
-    runs of either, so they share one of the others plus one, in any order
-    that both follow. Rarest first, a passage that thousands of otherwise
-    different documents repeat comes last and brings none of them together.
+    All documents put their runs in one order, rarest first. ``rest`` counts
+    this run and those after it that other documents hold too: a pair whose
+    first shared run this is shares no more than that. Two sets of the required
+    similarity share at least ``percent`` of the runs of either, so runs with
+    less to come are left out. A passage that thousands of otherwise different
+    documents repeat comes last and brings none of them together.
+
+    Of runs that the same documents hold, only the first can be the first
+    shared one, so one run stands for a passage.
     """
     every = cut_lineage(_run_rows(sets.join(open_docs.select("doc_id"), "doc_id", "left_semi")))
-    common = every.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
-    of_doc = Window.partitionBy("doc_id")
-    placed = (
-        every.join(common, "run")
-        .withColumn("place", F.row_number().over(of_doc.orderBy("holders", "run")))
-        .withColumn("n_common", F.count("*").over(of_doc))
+    holder = F.xxhash64("doc_id")
+    holders = [F.sum(F.shiftright(holder, 32)).alias("high"), F.sum(holder.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
+    common = every.groupBy("run").agg(F.count("*").alias("holders"), *holders).where("holders > 1")
+    first = common.groupBy("holders", "high", "low").agg(F.min("run").alias("run"), F.count("*").alias("alike"))
+    last_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("high"), F.desc("low"))
+    return (
+        every.join(first, "run")
+        .withColumn("rest", F.sum("alike").over(last_first))
         .join(open_docs, "doc_id")
+        .where(100 * F.col("rest") >= percent * F.col("n_shingles"))
+        .select(*open_docs.columns, "run", "rest")
     )
-    # Runs that no other document has come first and match nothing.
-    needed = F.floor((100 - percent) * F.col("n_shingles") / 100) + 1
-    return placed.where(F.col("place") + F.col("n_shingles") - F.col("n_common") <= needed).drop("place", "n_common", "holders")
 
 
 def _crossing_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components, of documents whose bands hold several components.
 
-    They are matched on their rarest runs. Each run's largest component only
-    stands on one side of the join, so its members never meet each other.
+    They are matched on their rarest runs, if enough runs follow for the
+    required similarity. Each run's largest component only stands on one side
+    of the join, so its members never meet each other.
     """
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_docs = cut_lineage(members.join(mixed, "band", "left_semi").select("doc_id", "component", "n_shingles").distinct())
@@ -253,11 +260,18 @@ def _crossing_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     sizes = keys.groupBy("run", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("run").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("k"))
     smaller = keys.join(largest.where("k > 1"), "run").where("component != largest")
-    other = keys.select("run", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
+    other = keys.select(
+        "run",
+        F.col("doc_id").alias("b"),
+        F.col("component").alias("other"),
+        F.col("n_shingles").alias("n"),
+        F.col("rest").alias("other_rest"),
+    )
     crossing = (F.col("other") == F.col("largest")) | (F.col("component") > F.col("other"))
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n_shingles") + F.col("n"))
     return (
         smaller.join(other, "run")
-        .where(crossing & _similar_size("n", percent))
+        .where(crossing & enough)
         .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
         .distinct()
     )
