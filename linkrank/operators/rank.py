@@ -137,10 +137,14 @@ def _materialised(cached: DataFrame) -> DataFrame:
     return cached
 
 
+def starting_rank(total_lines: int) -> F.Column:
+    """``1 / N``, N being the corpus's non-empty line count; null for an empty corpus."""
+    return F.lit(1.0) / F.lit(float(total_lines)) if total_lines else F.lit(None).cast("double")
+
+
 def initial_ranks(graph: RankGraph, total_lines: int) -> DataFrame:
-    """Every page at ``1 / N``, N being the corpus's non-empty line count."""
-    start = F.lit(1.0) / F.lit(float(total_lines)) if total_lines else F.lit(None).cast("double")
-    return graph.pages.select("title", start.alias("rank"))
+    """Every page at its starting rank."""
+    return graph.pages.select("title", starting_rank(total_lines).alias("rank"))
 
 
 def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from linkrank.operators.extract import extract_links as links_of
 from linkrank.operators.extract import extract_pages as pages_of
 from linkrank.operators.graph import build_link_graph as graph_of
 from linkrank.operators.graph import count_pages as count_of
-from linkrank.operators.graph import link_summary
-from linkrank.operators.rank import initial_ranks, prepare_rank_graph
+from linkrank.operators.graph import line_count, link_summary
+from linkrank.operators.rank import starting_rank
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE
 from linkrank.sources.corpus import read_corpus as read_lines
 from linkrank.sources.scratch import cut_lineage, fresh_folder
@@ -121,14 +121,10 @@ COUNT_LINES_STAGE_SQL = COUNT_PAGES_SQL
 def initialize_rank_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """Saves rank state zero: every page at ``1/N`` beside its sorted outlinks."""
     summary = cut_lineage(link_summary(_dump(spark, table_dir), id_col="line_id"))
-    graph = prepare_rank_graph(summary)
-    start = initial_ranks(graph, graph.total_lines)
-    state = graph_of(summary).join(start, "title").select(
-        "title", "rank", "outlinks", F.lit(0).cast("int").alias("iteration")
-    )
+    start = starting_rank(line_count(summary).first()["total"])
+    state = graph_of(summary).select("title", start.alias("rank"), "outlinks", F.lit(0).alias("iteration"))
     path = fresh_folder(spark, "rank-state-0")
     save_stage(state, path)
-    graph.release()
     return load_stage(spark, path, RANK_STATE_SCHEMA).select("title", "rank", "outlinks")
 
 

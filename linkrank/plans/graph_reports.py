@@ -8,7 +8,9 @@ aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.markup import (
@@ -22,7 +24,7 @@ from linkrank.functions.markup import (
 )
 from linkrank.operators import profile
 from linkrank.operators.extract import titled_lines
-from linkrank.operators.graph import line_count, link_summary, page_links, page_table
+from linkrank.operators.graph import link_summary, page_links, page_table
 from linkrank.operators.ordering import top_k
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE
 from linkrank.sources.scratch import cut_lineage, fresh_folder
@@ -41,35 +43,37 @@ def _summary(spark: SparkSession, table_dir: str) -> DataFrame:
 def graph_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """One-row profile: lines, pages, links, missing targets, self-links, dead ends, orphans."""
     summary = _summary(spark, table_dir)
-    pages = page_table(summary)
-    edges = page_links(summary)
-    targets = profile.target_table(summary)
-
-    def metric(name: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("value")).select(
-            F.lit(name).alias("metric"), "value"
-        )
-
+    link = F.col("target").isNotNull() & (F.length("title") > 0)
+    to_self = link & (F.col("title") == F.col("target"))
     parts = [
-        metric("lines", _dump(spark, table_dir), F.count(F.lit(1))),
-        metric("nonempty_lines", line_count(summary), F.sum("total")),
-        metric("pages", pages, F.count(F.lit(1))),
-        metric("link_occurrences", edges, F.sum("n")),
-        metric("distinct_links", edges, F.count(F.lit(1))),
-        metric("missing_target_links", targets.where(~F.col("is_page")), F.sum("occurrences")),
-        metric("self_links", edges.where(F.col("src") == F.col("dst")), F.sum("n")),
-        metric("pages_without_links", pages.where(F.col("out_degree") == 0), F.count(F.lit(1))),
-        metric("pages_without_inbound", profile.orphan_pages(summary), F.count(F.lit(1))),
+        _dump(spark, table_dir).agg(F.count("*").alias("lines")),
+        summary.agg(
+            F.sum(F.when(F.col("target").isNull(), F.col("n"))).alias("nonempty_lines"),
+            F.sum(F.when(link, F.col("n"))).alias("link_occurrences"),
+            F.count_if(link).alias("distinct_links"),
+            F.sum(F.when(to_self, F.col("n"))).alias("self_links"),
+        ),
+        page_table(summary).agg(
+            F.count("*").alias("pages"), F.count_if(F.col("out_degree") == 0).alias("pages_without_links")
+        ),
+        profile.target_table(summary).agg(
+            F.sum(F.when(~F.col("is_page"), F.col("occurrences"))).alias("missing_target_links"),
+            F.count_if("is_page").alias("linked_pages"),
+        ),
     ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
+    # Each part is one row with its own columns; the greatest value is the only one.
+    row = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+    def value(name: str) -> Column:
+        return F.coalesce(F.max(name), F.lit(0)).cast("long")
+
     names = [
         "lines", "nonempty_lines", "pages", "link_occurrences", "distinct_links",
-        "missing_target_links", "self_links", "pages_without_links", "pages_without_inbound",
+        "missing_target_links", "self_links", "pages_without_links",
     ]
-    return stacked.agg(
-        *[F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("long").alias(n) for n in names]
+    return row.agg(
+        *[value(name).alias(name) for name in names],
+        (value("pages") - value("linked_pages")).alias("pages_without_inbound"),
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.markup import namespace_prefix, significant12
-from linkrank.operators.graph import line_count, link_summary
+from linkrank.operators.extract import extract_pages
+from linkrank.operators.graph import count_pages, line_count, link_summary
 from linkrank.operators.ordering import (
     best_first,
     ranked_positions as positions_of,
@@ -27,6 +28,7 @@ from linkrank.operators.rank import (
     iterate_ranks,
     prepare_rank_graph,
     rank_step,
+    starting_rank,
 )
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, SIG12, TEN_STEP_RANKS_CTES
 from linkrank.plans.runs import dump_ranks, rank_lines
@@ -98,10 +100,9 @@ LIMIT 100"""
 
 def init_ranks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every page of the corpus at the starting rank ``1/N``."""
-    run = rank_lines(_dump(spark, table_dir), iterations=0, id_col="line_id")
-    ranks = cut_lineage(initial_ranks(run.graph, run.total))
-    run.release()
-    return ranks
+    lines = _dump(spark, table_dir)
+    start = starting_rank(count_pages(lines).first()["total"])
+    return extract_pages(lines).select("title").distinct().withColumn("rank", start)
 
 
 INIT_RANKS_SQL = (
