@@ -6,14 +6,20 @@ a keyed Feistel network, so one value has one pseudonym everywhere, two values
 never share one, and the key holder can turn it back. Recognised are:
 
 - card and account numbers of 13 to 19 digits with a valid check digit, which
-  stays valid;
-- telephone numbers with a country code, which stays;
+  stays valid, in one piece or in the groups that cards show (as 4-4-4-4, 4-6-5
+  or 6-13) with single spaces or hyphens between them;
+- telephone numbers with a country code, which stays, with or without separators;
+- national telephone numbers: three, three and four digits, or a leading 0, which
+  stays, before an area code and number;
 - e-mail addresses, whose domain stays;
 - IPv4 addresses;
 - hexadecimal secrets of 32 to 64 digits;
 - dates from 1901 to 2096, as 2026-11-30, 30.11.2026 or 11/30/2026.
 
-Numbers that fail their check and all other text stay as they are. A null text
+Only the digits of cards and telephone numbers are permuted, so a number has one
+pseudonym however it is grouped. Numbers that fail their check and all other text
+stay as they are. What counts as a value depends on nothing that a pseudonym
+changes, or values could not be found again to turn them back. A null text
 stays null; every row and column is kept.
 """
 
@@ -33,11 +39,26 @@ LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?\d)"
-PHONE = r"\+\d{1,3}[ -]\(?\d{2,4}\)?(?:[ -]\d{2,4}){2,4}(?!\d)"
-CARD = r"(?<![\d.])\d{13,19}(?!\d)"
+#: Country codes; none is the beginning of another.
+_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = (
+    r"\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    r"|\d{8,15}(?!\d)"
+    r"|(?=\d(?:[ ./()-]{0,2}\d){6})\d{1,3}(?:[ ./-]?\(\d{1,5}\)[ ./-]?|[ ./-])\d{1,12}(?:[ ./-]\d{2,8}){0,4}(?!\d))"
+)
+_AMERICAN = r"(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|(?<![\p{L}\d.])\d{3}(?<dash>[ .-])\d{3}\k<dash>\d{4})(?![\p{L}\d])"
+_TRUNK = (
+    r"(?:\(0\d{1,4}\)[ -]?\d{3,8}(?:[ -]\d{2,6}){0,2}|(?<![\p{L}\d.,:/-])(?:0\d(?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}"
+    r"|0\d{2,4}(?: ?[/-] ?| )\d{3,8}(?:[ -]\d{2,6}){0,2}|0\d{9,11}))(?![\p{L}\d])"
+)
+_GROUPS = (
+    r"\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?!\d)(?:\k<gap>\d{1,4}(?![ ./-]?\d|[\p{L}@]))?"
+    r"|\d{4}\k<gap>\d{4}\k<gap>\d{1,3}|\d{4}\k<gap>\d{5}|\d{5}\k<gap>\d{6}|\d{6}\k<gap>\d{4,5})|\d{6}[ -]\d{13}"
+)
+CARD = rf"(?<![\d.])(?:\d{{13,19}}|{_GROUPS})(?!\d)"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
-PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, SECRET, DATE, CARD))
+PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, SECRET, DATE, CARD, _AMERICAN, _TRUNK))
 
 #: Days from 1901-01-01 to 2096-12-31, as the product of the two digits of a day.
 FIRST_DAY, DAY_SHAPE = "1901-01-01", (147, 487)
@@ -100,10 +121,54 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _with_digits(text: Column, digits: Column) -> Column:
+    """``text`` with its digits replaced in order; separators stay."""
+    place = lambda done, char, new: F.when(char.between("0", "9"), F.substr(new, F.length(_digits_of(done)) + 1, F.lit(1))).otherwise(char)
+    fill = lambda new: F.aggregate(F.split(text, ""), F.lit(""), lambda done, char: F.concat(done, place(done, char, new)))
+    return F.get(F.transform(F.array(digits), fill), F.lit(0))
+
+
+def _phone(text: Column, key: str, reverse: bool) -> Column:
+    kept = F.regexp_extract(text, rf"^(?:{_CODE}|(?!{_AMERICAN}$)\(?0)", 0)
+    rest = F.substr(text, F.length(kept) + 1)
+    return F.concat(kept, _with_digits(rest, _characters(_digits_of(rest), key, "phone", reverse)))
+
+
 def _card(text: Column, key: str, reverse: bool) -> Column:
-    leading = F.substr(text, F.lit(1), F.length(text) - 1)
-    moved = _characters(leading, key, "card", reverse)
-    return F.when(F.concat(leading, check_digit(leading)) == text, F.concat(moved, check_digit(moved))).otherwise(text)
+    """Permutes the first valid card number in ``text``.
+
+    A fifth group may belong to the card, follow it or, with four digits, make
+    the first group a number of its own. The permutation is repeated until the
+    result is read in the same way, so that it can be turned back.
+    """
+    size = F.length(text)
+    span = lambda first, length: F.struct(first.cast("int").alias("first"), length.cast("int").alias("size"))
+    whole, front, back = span(F.lit(1), size), span(F.lit(1), F.lit(19)), span(size - 18, F.lit(19))
+    spans = F.when(size == 24, F.array(front, back)).when(size > 20, F.array(front, whole)).otherwise(F.array(whole))
+    part = lambda value, at: F.substr(value, at["first"], at["size"])
+
+    def valid(digits: Column) -> Column:
+        return check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.substr(digits, F.length(digits), F.lit(1))
+
+    def read(value: Column) -> Column:
+        return F.get(F.filter(spans, lambda at: valid(_digits_of(part(value, at)))), F.lit(0))
+
+    def move(value: Column, at: Column) -> Column:
+        digits = _digits_of(part(value, at))
+        leading = _characters(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card", reverse)
+        full = F.get(F.transform(F.array(leading), lambda new: F.concat(new, check_digit(new))), F.lit(0))
+        after = F.substr(value, at["first"] + at["size"])
+        return F.concat(F.substr(value, F.lit(1), at["first"] - 1), _with_digits(part(value, at), full), after)
+
+    def walk(at: Column) -> Column:
+        turns = F.when(size > 20, F.sequence(F.lit(1), F.lit(40))).otherwise(F.array(F.lit(1)))
+        return F.aggregate(turns, text, lambda value, turn: F.when((turn == 1) | (read(value) != at), move(value, at)).otherwise(value))
+
+    return F.coalesce(F.get(F.transform(F.array(read(text)), lambda at: F.when(at.isNotNull(), walk(at))), F.lit(0)), text)
 
 
 def _address(text: Column, key: str, reverse: bool) -> Column:
@@ -126,14 +191,13 @@ def _date(text: Column, key: str, reverse: bool) -> Column:
 
 def _pseudonym(value: Column, key: str, reverse: bool) -> Column:
     name = F.substring_index(value, "@", 1)
-    code = F.regexp_extract(value, r"^\+\d+", 0)
-    rest = F.substr(value, F.length(code) + 1)
     found = F.when(value.contains("@"), F.concat(_characters(name, key, "email", reverse), F.substr(value, F.length(name) + 1)))
-    found = found.when(value.startswith("+"), F.concat(code, _characters(rest, key, "phone", reverse)))
+    found = found.when(value.startswith("+"), _phone(value, key, reverse))
     found = found.when(value.rlike(rf"^{DATE}$"), _date(value, key, reverse))
-    found = found.when(value.contains("."), _address(value, key, reverse))
+    found = found.when(value.rlike(rf"^{ADDRESS}$"), _address(value, key, reverse))
     found = found.when(F.length(value) >= 32, _characters(value, key, "secret", reverse))
-    return found.otherwise(_card(value, key, reverse))
+    found = found.when(value.rlike(rf"^{CARD}$"), _card(value, key, reverse))
+    return found.otherwise(_phone(value, key, reverse))
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text", reverse: bool = False) -> DataFrame:

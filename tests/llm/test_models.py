@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,6 +72,36 @@ def test_pseudonyms_keep_formats_and_turn_back(spark):
     assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
 
 
+def test_pseudonyms_of_grouped_cards_and_other_telephone_forms(spark):
+    # Numbers made up for this test; the cards have valid check digits.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "3056 930902 5904", "6304 0000 0000 0000 000"]
+    phones = ["(415) 555-2671", "415-555-2671", "415.555.2671", "+14155552671", "+1 415 555 2671", "+49 151 12345678", "+33 1 23 45 67 89"]
+    phones += ["+44 20 7946 0958", "+49 (0)30 1234567", "0151 12345678", "030/1234567", "01 23 45 67 89", "0612345678"]
+    around = ["4111 1111 1111 1111 123", "4111 1111 1111 1111 5500 0000 0000 0004", "2026 4111 1111 1111 1111", "4111111111111111 12"]
+    kept = ["4111 1111 1111 1112", "1 234 567", "1,234,567.89", "0.5 1234567", "2026 2027 2028", "10:30 - 12:45"]
+    docs = documents(spark, [*[f"x {v}, y" for v in (*cards, *phones, *around)], *kept])
+    hidden = pseudonyms.pseudonymize(docs, "secret")
+    got = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert got[-len(kept) :] == kept
+    form = lambda text: re.sub("[0-9]", "0", text)
+    for value, text in zip((*cards, *phones, *around), got):
+        assert form(text) == form(f"x {value}, y") and value not in text, value
+    assert got[0].replace(" ", "") == got[1].replace("-", "").replace(" ", "")
+    two_cards, after_a_year = got[-len(kept) - 3], got[-len(kept) - 2]
+    assert not any(v in two_cards for v in around[1].split(" 5")) and after_a_year.startswith("x 2026 ")
+    assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
+
+
+def test_ambiguous_groups_of_digits_turn_back(spark):
+    # Random rows of groups made up for this test; many can be read as a card in several ways.
+    rng = random.Random(5)
+    group = lambda size: "".join(rng.choice("0123456789") for _ in range(size))
+    shapes = [(4, 4, 4, 4, 3), (4, 4, 4, 4, 4), (3, 3, 4), (4, 6, 5), (4, 4, 4, 4), (3, 8), (2, 2, 2, 2, 2), (10,), (4, 4, 4, 4, 4, 4, 4, 4)]
+    docs = documents(spark, [rng.choice("  -").join(map(group, rng.choice(shapes))) for _ in range(3000)])
+    hidden = pseudonyms.pseudonymize(docs, "secret").cache()
+    assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
