@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,8 @@ from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
 BUCKETS = 1 << 14
-MOST_LANGUAGES = 64
+#: So many languages' trigrams are held in memory at a time, and so many are added up together.
+BLOCK, ADDED = 64, 4
 DECLARATION_TRUST = 0.9
 PRIOR_WEIGHT = 10.0
 #: Overlapping trigrams are no independent evidence; their logarithms count this much.
@@ -45,10 +47,19 @@ _SLICE_BYTES = 1 << 20
 
 @dataclass
 class LanguageModel:
-    """Logarithmic trigram probabilities, a column for each language."""
+    """All declared languages in order, and the table of their trigram counts."""
 
     languages: list[str]
-    logs: np.ndarray
+    counts: DataFrame
+
+    def logs(self, languages: list[str]) -> np.ndarray:
+        """Logarithmic trigram probabilities over evenly spread ones, a column for each language."""
+        table = self.counts.where(F.col("language").isin(languages)).toArrow()
+        place = pc.index_in(table.column("language"), pa.array(languages, pa.string())).to_numpy()
+        found = np.zeros((BUCKETS, len(languages)))
+        found[table.column("bucket").to_numpy(), place] = table.column("n").to_numpy()
+        logs = np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * BUCKETS))
+        return np.vstack((np.zeros(len(languages)), logs - np.log(1 / BUCKETS)))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +79,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(rows: DataFrame) -> LanguageModel:
-    """Counts the trigrams of all ``rows(text, declared)`` by declared language.
+    """Counts the trigrams of all ``rows(text, declared)`` by declared language."""
 
-    The driver reads one count for each bucket and language, for the 64 most
-    declared languages.
-    """
+    def rows_of(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, counts in totals.items():
+            some = np.flatnonzero(counts[1:])
+            columns = [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(counts[1:][some])]
+            yield pa.RecordBatch.from_arrays(columns, names=["language", "bucket", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -85,52 +98,65 @@ def fit_languages(rows: DataFrame) -> LanguageModel:
                 found = np.bincount(owner * (BUCKETS + 1) + codes, minlength=len(names) * (BUCKETS + 1))
                 for name, counts in zip(names, found.reshape(len(names), -1)):
                     totals[name] = totals.get(name, 0) + counts
-        for name, counts in totals.items():
-            some = np.flatnonzero(counts[1:])
-            columns = [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(counts[1:][some])]
-            yield pa.RecordBatch.from_arrays(columns, names=["language", "bucket", "n"])
+                if len(totals) > BLOCK:
+                    yield from rows_of(totals)
+                    totals = {}
+        yield from rows_of(totals)
 
     declared = rows.where("declared is not null and text is not null").select("text", "declared")
     counts = cut_lineage(
         declared.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
     )
-    common = counts.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
-    languages = sorted(row["language"] for row in common.collect())
-    table = counts.where(F.col("language").isin(languages)).toArrow()
-    found = np.zeros((BUCKETS, len(languages)))
-    place = np.searchsorted(np.array(languages), table.column("language").to_numpy(zero_copy_only=False).astype(str)) if languages else []
-    found[table.column("bucket").to_numpy(), place] = table.column("n").to_numpy()
-    logs = np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * BUCKETS))
-    return LanguageModel(languages, np.vstack((np.zeros(len(languages)), logs - np.log(1 / BUCKETS))))
+    return LanguageModel(sorted(row["language"] for row in counts.select("language").distinct().collect()), counts)
 
 
-def text_evidence(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replaces ``text`` by ``evidence``: each language's log-likelihood over evenly spread trigrams."""
-    others = [c for c in rows.columns if c != "text"]
+def _block_evidence(rows: DataFrame, logs: np.ndarray, keep_text: bool) -> DataFrame:
+    """Appends the log-likelihoods of a block of languages to ``evidence``."""
+    others = [c for c in rows.columns if c != "evidence" and (keep_text or c != "text")]
+    first = "evidence" not in rows.columns
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
                 codes, offsets = _trigrams(part.column("text"))
-                sums = np.zeros((len(codes) + 1, len(model.languages)))
-                np.cumsum(model.logs[codes], axis=0, out=sums[1:])
-                evidence = (sums[offsets[1:]] - sums[offsets[:-1]]).reshape(-1)
-                edges = np.arange(part.num_rows + 1, dtype=np.int32) * len(model.languages)
-                column = pa.ListArray.from_arrays(pa.array(edges), pa.array(evidence))
+                found = [] if first else [part.column("evidence").flatten().to_numpy().reshape(part.num_rows, -1)]
+                for at in range(0, logs.shape[1], ADDED):
+                    some = np.ascontiguousarray(logs[:, at : at + ADDED])
+                    sums = np.zeros((len(codes) + 1, some.shape[1]))
+                    np.cumsum(some[codes], axis=0, out=sums[1:])
+                    found.append(sums[offsets[1:]] - sums[offsets[:-1]])
+                evidence = np.hstack(found)
+                edges = np.arange(part.num_rows + 1, dtype=np.int32) * evidence.shape[1]
+                column = pa.ListArray.from_arrays(pa.array(edges), pa.array(evidence.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([*map(part.column, others), column], names=[*others, "evidence"])
 
     schema = rows.select(others).schema.add("evidence", T.ArrayType(T.DoubleType()))
-    return rows.select(*others, "text").mapInArrow(weigh, schema)
+    return rows.mapInArrow(weigh, schema)
+
+
+def text_evidence(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replaces ``text`` by ``evidence``: each language's log-likelihood over evenly spread trigrams.
+
+    The texts are read once for each block of languages; the evidence of the
+    blocks before is saved with them.
+    """
+    for at in range(0, len(model.languages), BLOCK):
+        rows = cut_lineage(rows) if at else rows
+        rows = _block_evidence(rows, model.logs(model.languages[at : at + BLOCK]), at + BLOCK < len(model.languages))
+    return rows
 
 
-def _counts(languages: list[str]) -> Column:
-    return F.array(*[F.sum((F.col("guess") == k).cast("double")) for k in range(len(languages))])
+def _guesses(found: DataFrame, *keys: str) -> DataFrame:
+    """``seen`` for each value of the keys: a map from guessed languages to their counts."""
+    counts = found.groupBy(*keys, "guess").agg(F.sum("n").alias("n")).groupBy(*keys)
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("guess", "n"))).alias("seen"))
 
 
-def _shrunk(counts: Column, above: Column) -> Column:
+def _shrunk(seen: Column, above: Column) -> Column:
     """Shares of the counts, drawn towards those of the level above."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(counts, above, lambda n, p: (n + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT))
+    total = F.aggregate(F.map_values(seen), F.lit(0.0), lambda a, b: a + b)
+    count = lambda k: F.coalesce(F.try_element_at(seen, k), F.lit(0.0))
+    return F.transform(above, lambda p, k: (count(k) + PRIOR_WEIGHT * p) / (total + PRIOR_WEIGHT))
 
 
 def _best(scores: Column) -> Column:
@@ -157,16 +183,16 @@ def identify_languages(
         weighed.select("id", "suffix", "host", joint.alias("joint"), (F.col("letters") & (F.array_max("evidence") > -MISFIT)).alias("fits"))
         .withColumn("guess", F.when(F.col("fits"), _best(F.col("joint"))))
     )
-    hosts = judged.where("guess is not null").groupBy("suffix", "host").agg(_counts(languages).alias("counts"))
-    hosts = cut_lineage(hosts)
-    add = lambda column: F.array(*[F.sum(F.get(column, F.lit(k))) for k in range(len(languages))])
-    overall = hosts.agg(add("counts")).first()[0]
-    total = sum(n or 0 for n in overall)
-    base = F.array(*[F.lit(((n or 0) + 1) / (total + len(languages))) for n in overall])
-    suffixes = hosts.groupBy("suffix").agg(_shrunk(add("counts"), base).alias("suffix_prior"))
+    guesses = judged.where("guess is not null").groupBy("suffix", "host", "guess").agg(F.count("*").cast("double").alias("n"))
+    guesses = cut_lineage(guesses)
+    overall = {row["guess"]: row["n"] for row in guesses.groupBy("guess").agg(F.sum("n").alias("n")).collect()}
+    total = sum(overall.values()) + len(languages)
+    base = F.array(*[F.lit((overall.get(k, 0) + 1) / total) for k in range(len(languages))])
+    suffixes = _guesses(guesses, "suffix").select("suffix", _shrunk(F.col("seen"), base).alias("suffix_prior"))
     priors = (
-        hosts.join(suffixes, "suffix", "left")
-        .withColumn("prior", _shrunk(F.col("counts"), F.coalesce("suffix_prior", base)))
+        _guesses(guesses, "suffix", "host")
+        .join(suffixes, "suffix", "left")
+        .withColumn("prior", _shrunk(F.col("seen"), F.coalesce("suffix_prior", base)))
         .select("suffix", "host", "prior")
     )
     chance = F.zip_with("joint", F.coalesce("prior", base), lambda j, p: j + F.log(p))

@@ -48,6 +48,17 @@ def test_language_evidence(spark):
     assert languages.identify_languages(table.where("id < 0")).count() == 0
 
 
+def test_every_declared_language_is_known(spark):
+    # Made-up languages, each with letters of its own; one has far less text than the others.
+    names = [a + b for a in "abcdefghij" for b in "klmnopq"]
+    word = lambda k, n: chr(0x4E00 + 50 * k + n % 40) * 2 + chr(0x4E00 + 50 * k + n * 7 % 40)
+    text = lambda k, seed: " ".join(word(k, seed * 3 + n) for n in range(40 if k else 15))
+    rows = [(k * 10 + n, text(k, n), name if n else None, "", f"h{k}") for k, name in enumerate(names) for n in range(4)]
+    table = spark.createDataFrame(rows, "id long, text string, declared string, suffix string, host string")
+    found = {r.id: r.language for r in languages.identify_languages(table).collect()}
+    assert found == {k * 10 + n: name for k, name in enumerate(names) for n in range(4)}
+
+
 def test_page_evidence(spark):
     html = '<html dir="ltr" lang="fr-FR"><script>var a="<b>";</script><!-- no --><p>Bon<br>jour</p></html>'
     page = spark.createDataFrame([(1, "https://www.Site.fr:80/a", html), (2, None, None)], "page_id long, url string, html string")
