@@ -232,7 +232,8 @@ def page_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language cannot be told; ``source`` is the host, ``lang`` the declaration.
 
-    Rows without doc_id stay, and rows that share one go only together.
+    Rows without doc_id stay, and rows that share one go only together. Where no
+    text declares a language nothing can be held against any, and all rows stay.
     """
     rows = docs.select(
         F.col("doc_id").alias("id"),
@@ -241,5 +242,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
         F.lit("").alias("suffix"),
         F.coalesce("source", F.lit("")).alias("host"),
     )
-    known = identify_languages(rows).groupBy("id").agg(F.max(F.col("language").isNotNull()).alias("known"))
+    model = fit_languages(rows)
+    if not model.languages:
+        return docs
+    known = identify_languages(rows, model).groupBy("id").agg(F.max(F.col("language").isNotNull()).alias("known"))
     return docs.join(known.where("not known").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)

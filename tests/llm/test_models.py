@@ -113,6 +113,14 @@ def test_ambiguous_groups_of_digits_turn_back(spark):
     assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
 
 
+def test_documents_without_any_declared_language_stay(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, [*ODD_TEXTS, prose(1, 50)]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema == docs.schema and kept.exceptAll(docs).isEmpty() and docs.exceptAll(kept).isEmpty()
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
