@@ -28,10 +28,16 @@ def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    found = near_duplicate_components(docs)
-    copies = found.where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a key of their own, as copies may share a doc_id or
+    have none. It is saved with them, so that every later read sees the same keys.
+    """
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    found = near_duplicate_components(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
+    return rows.join(groups.groupBy("component_id").agg(first), "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -121,6 +121,16 @@ def test_documents_without_any_declared_language_stay(spark):
     assert kept.schema == docs.schema and kept.exceptAll(docs).isEmpty() and docs.exceptAll(kept).isEmpty()
 
 
+def test_one_of_repeated_rows_stays(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, [prose(k, 60) for k in range(4)])
+    nameless = docs.where("doc_id >= 2").withColumn("doc_id", F.when(F.col("doc_id") == 2, 2))
+    docs = nameless.union(docs.where("doc_id < 3")).crossJoin(spark.range(5)).drop("id")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((prose(k, 60), k if k < 3 else None) for k in range(4))
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
