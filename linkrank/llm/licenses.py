@@ -3,7 +3,7 @@
 Each rule is a label, a priority, a keyword and a regular expression over the
 text's words. Words are lower-cased and joined by single spaces, so that
 punctuation and line breaks do not matter. Only rules whose keyword occurs in
-the text are tried. Where notices overlap, one that lies inside another of the
+the text are tried, so a keyword is a part of a word of every match. Where notices overlap, one that lies inside another of the
 same or a higher priority is dropped; base notices always stay.
 
 Defined results: a null or empty text has no notice and the score 0; repeated
@@ -130,7 +130,7 @@ sspl-1.0        7 server      server side public licen[cs]e
 elastic-2.0     7 elastic     elastic licen[cs]e( 2 0)?
 commons-clause  7 commons     commons clause( licen[cs]e condition)?
 rail            6 responsible responsible ai licen[cs]e
-openrail        6 openrail    (bigscience |creativeml )?open ?rail( m)?
+openrail        6 rail        (bigscience |creativeml )?open ?rail( m)?
 odbl            7 database    open (data commons open )?database licen[cs]e
 odc-by          7 attribution open data commons attribution licen[cs]e
 pddl            7 dedication  public domain dedication and licen[cs]e
@@ -152,8 +152,11 @@ public-domain   6 domain      (released|placed|dedicated) (in|into|to) the publi
 public-domain   4 domain      (is|are) in the public domain
 copyright       5 copyright   copyright( c)? (19|20)[0-9][0-9]( (19|20)[0-9][0-9])*
 copyright       2 copyright   copyright (holders?|owners?|notice)
-no-reproduction 5 reproduced  (may|must|can) not be (copied|reproduced|republished|redistributed)
-no-reproduction 5 reproduction (unauthori[sz]ed|any) (use|copying|reproduction|distribution)( or (use|copying|reproduction|distribution))* (of this [a-z]+ )?is( strictly)? prohibited
+no-reproduction 5 copied      (may|must|can) not be copied
+no-reproduction 5 reproduced  (may|must|can) not be reproduced
+no-reproduction 5 republished (may|must|can) not be republished
+no-reproduction 5 redistributed (may|must|can) not be redistributed
+no-reproduction 5 prohibited  (unauthori[sz]ed|any) (use|copying|reproduction|distribution)( or (use|copying|reproduction|distribution))* (of this [a-z]+ )?is( strictly)? prohibited
 with-permission 4 permission  (used|reprinted|reproduced) (with|by) permission
 no-permission   5 permission  without( the)?( prior)?( express)?( written)? permission
 proprietary     6 proprietary (proprietary and confidential|confidential and proprietary)

@@ -7,6 +7,7 @@ import hashlib
 import json
 import math
 import os
+import re
 import zlib
 
 import numpy as np
@@ -150,6 +151,41 @@ def test_bad_host_takes_its_documents_along(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(200, 400))
 
 
+def phrases(parsed):
+    """Texts that a parsed expression matches: every alternative, and each repeat the fewest times and once more."""
+    found = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts = [chr(value)]
+        elif kind == "IN":
+            parts = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value]
+        elif kind == "BRANCH":
+            parts = [text for branch in value[1] for text in phrases(branch)]
+        elif kind == "SUBPATTERN":
+            parts = phrases(value[3])
+        elif kind == "MAX_REPEAT":
+            least, _, inner = value
+            parts = [text * n for text in phrases(inner) for n in {least, least + 1 if least == 0 else 1}]
+        else:
+            assert kind == "ASSERT_NOT", kind
+            continue
+        found = [a + b for a in found for b in dict.fromkeys(parts)]
+    return found
+
+
+def test_every_wording_of_every_license_rule_is_found():
+    for rule in licenses.rules():
+        for text in phrases(re._parser.parse(rule.pattern.pattern)):
+            assert rule.keyword in text and rule.pattern.fullmatch(text), (rule, text)
+    for text, label in [
+        ("It may not be copied.", "no-reproduction"),
+        ("unauthorized copying is prohibited", "no-reproduction"),
+        ("the creativeml open rail-m", "openrail"),
+    ]:
+        assert label in {notice[0] for notice in licenses.find_notices(text.lower())}, text
+
+
 def test_license_notices(spark):
     text = "CC-by, and: This work is licensed under the GNU General Public License, version 3. All rights\nreserved. cc by"
     rows = licenses.scan_licenses(documents(spark, [*ODD_TEXTS, text])).orderBy("doc_id").collect()
