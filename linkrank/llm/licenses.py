@@ -170,6 +170,152 @@ warranty        4 warranties  without warranties or conditions of any kind
 spdx            6 spdx        spdx licen[cs]e identifier [a-z0-9]+( [0-9]+)*
 licensed        2 licensed    (this work is )?licensed under( the)?( terms of)?
 licensed        1 license     (see|under) (the|this) license
+cecill-2.1      7 cecill      cecill( free software licen[cs]e)?( agreement)?( version| v)? ?2 1
+cecill-2.0      7 cecill      cecill( free software licen[cs]e)?( agreement)?( version| v)? ?2 0
+cecill-b        7 cecill      cecill b
+cecill-c        7 cecill      cecill c
+cecill          5 cecill      (licence |under )?cecill( licen[cs]e)?
+lppl-1.3        7 lppl        lppl( version| v)? ?1 3[ac]?
+lppl            6 lppl        lppl
+lppl-1.3        7 latex       latex project public licen[cs]e( version| v)? ?1 3[ac]?
+lppl            6 latex       latex project public licen[cs]e
+w3c             7 w3c         w3c software( notice)?( and document)?( notice)?( and)? licen[cs]e
+w3c             6 w3c         w3c( document)? licen[cs]e
+epl-2.0         6 epl         epl 2 0
+mpl-2.0         6 mpl         mpl ?v?2 0
+mpl-1.1         6 mpl         mpl ?v?1 1
+gfdl            6 gfdl        (gnu )?gfdl
+npl-1.1         7 netscape    netscape public licen[cs]e( version| v)? ?1 1
+npl             6 netscape    netscape public licen[cs]e
+ipl-1.0         6 ibm         ibm public licen[cs]e( version)?( 1 0)?
+apsl-2.0        7 apple       apple public source licen[cs]e( version)? 2( 0)?
+apsl            6 apple       apple public source licen[cs]e
+qpl-1.0         6 public      q public licen[cs]e( version)?( 1 0)?
+spl-1.0         6 sun         sun public licen[cs]e( version)?( 1 0)?
+sissl           6 standards   sun industry standards source licen[cs]e
+rpl-1.5         6 reciprocal  reciprocal public licen[cs]e( 1 5)?
+cpal-1.0        6 attribution common public attribution licen[cs]e( version)?( 1 0)?
+lpl-1.02        6 lucent      lucent public licen[cs]e( version)?( 1 02)?
+nokia           6 nokia       nokia open source licen[cs]e
+sleepycat       6 sleepycat   sleepycat( public)? licen[cs]e
+watcom-1.0      6 watcom      (sybase )?open watcom public licen[cs]e
+zpl-2.1         7 zope        zope public licen[cs]e( version)? 2 1
+zpl             6 zope        zope public licen[cs]e
+upl-1.0         6 universal   universal permissive licen[cs]e( version| v)?( 1 0)?
+mulanpsl-2.0    6 mulan       mulan (psl|permissive software licen[cs]e)( version| v)? ?(2)?
+blueoak-1.0.0   6 oak         blue oak model licen[cs]e( 1 0 0)?
+efl-2.0         6 eiffel      eiffel forum licen[cs]e( version)?( 2)?
+ecl-2.0         6 educational educational community licen[cs]e( version)?( 2 0)?
+aal             6 assurance   attribution assurance licen[cs]e
+nasa-1.3        6 nasa        nasa open source agreement( version)?( 1 3)?
+oclc-2.0        6 oclc        oclc research public licen[cs]e( 2 0)?
+cua-opl-1.0     6 cua         cua office public licen[cs]e
+eudatagrid      6 datagrid    eu datagrid software licen[cs]e
+frameworx       6 frameworx   frameworx open licen[cs]e
+intel           6 intel       intel open source licen[cs]e
+miros           6 miros       miros licen[cs]e
+multics         6 multics     multics licen[cs]e
+ntp             6 ntp         ntp licen[cs]e
+hpnd            6 historical  historical permission notice and disclaimer
+simpl-2.0       6 simple      simple public licen[cs]e( version)?( 2 0)?
+vsl-1.0         6 vovida      vovida software licen[cs]e
+tcl             6 licen       tcl( tk)? licen[cs]e
+perl            6 perl        under the same terms as perl( itself)?
+freetype        6 freetype    freetype (project )?licen[cs]e
+ijg             6 jpeg        independent jpeg group( s)? (licen[cs]e|software)
+imagemagick     6 imagemagick imagemagick licen[cs]e
+info-zip        6 info        info zip licen[cs]e
+bzip2           6 bzip2       bzip2 licen[cs]e
+icu             6 icu         icu licen[cs]e
+unicode         6 unicode     unicode (data files and software )?licen[cs]e( agreement)?( v3)?
+libtiff         6 libtiff     libtiff licen[cs]e
+xfree86         6 xfree86     xfree86( project)? licen[cs]e
+mit-modern      6 modern      mit licen[cs]e modern variant
+ms-lpl          6 microsoft   microsoft limited public licen[cs]e
+oracle-bcl      6 binary      (oracle|sun) binary code licen[cs]e( agreement)?
+osl             5 open        open software licen[cs]e
+afl             5 academic    academic free licen[cs]e
+polyform-nc     7 polyform    polyform noncommercial licen[cs]e( 1 0 0)?
+polyform-sb     7 polyform    polyform small business licen[cs]e( 1 0 0)?
+polyform        5 polyform    polyform [a-z]+ licen[cs]e
+parity          6 parity      parity public licen[cs]e
+prosperity      6 prosperity  prosperity public licen[cs]e
+fsl             6 functional  functional source licen[cs]e
+hippocratic     6 hippocratic hippocratic licen[cs]e
+anti-996        6 996         anti 996 licen[cs]e
+llama           7 llama       llama [234]( [0-9])?( version)?( community)? licen[cs]e( agreement)?
+gemma           6 gemma       gemma terms of use
+cern-ohl-p      7 cern        cern ohl p
+cern-ohl-w      7 cern        cern ohl w
+cern-ohl-s      7 cern        cern ohl s
+cern-ohl        6 cern        cern open hardware licen[cs]e
+tapr-ohl        6 tapr        tapr open hardware licen[cs]e
+solderpad       6 solderpad   solderpad( hardware)? licen[cs]e
+cdla-permissive 7 community   community data licen[cs]e agreement permissive
+cdla-sharing    7 community   community data licen[cs]e agreement sharing
+ogl-uk-3.0      7 government  open government licen[cs]e( version| v)? ?3 0
+ogl-uk          6 government  open government licen[cs]e
+crown-copyright 6 crown       crown copyright
+open-game       6 game        open game licen[cs]e
+open-publication 6 publication open publication licen[cs]e
+open-content    6 content     open content licen[cs]e
+free-art        6 art         free art licen[cs]e
+design-science  6 science     design science licen[cs]e
+ubuntu-font     6 ubuntu      ubuntu font licen[cs]e
+bitstream-vera  6 vera        bitstream vera( fonts)? (licen[cs]e|copyright)
+arphic          6 arphic      arphic public licen[cs]e
+cc-by-nc-nd     7 noderivs    attribution noncommercial noderivs
+cc-by-nc-sa     7 sharealike  attribution noncommercial sharealike
+cc-pd-mark      6 mark        public domain mark( 1 0)?
+no-known-rights 6 known       no known copyright( restrictions)?
+rights-reserved 5 reserved    (some|no) rights reserved
+copyright       5 ©           (copyright )?©( copyright)? (19|20)[0-9][0-9]( (19|20)[0-9][0-9])*
+trade-secret    5 trade       (contains|constitutes) trade secrets
+alle-rechte     6 vorbehalten alle rechte( sind)? vorbehalten
+copyright-de    5 urheberrecht urheberrechtlich geschützt
+copyright-de    4 urheberrecht (dem|das) urheberrecht
+no-reproduction 5 nachdruck   nachdruck( auch auszugsweise)?( ist)?( nur mit genehmigung| verboten| untersagt)
+no-reproduction 5 vervielf    (jede )?vervielfältigung( und verbreitung)?( ist)? (verboten|untersagt|nicht gestattet)
+no-permission   5 genehmigung ohne( vorherige)?( schriftliche)? genehmigung
+no-permission   5 zustimmung  ohne( vorherige)?( schriftliche)? zustimmung
+with-permission 4 genehmigung mit( freundlicher)? genehmigung
+licensed-de     4 lizenz      (unter|steht unter)( der)? ([a-z0-9]+ )?([a-z0-9]+ )?lizenz( veröffentlicht| lizenziert)?
+licensed-de     4 lizenziert  lizenziert unter
+public-domain   5 gemeinfrei  (ist|sind) gemeinfrei
+creative-commons 4 commons    creative commons lizenz
+cc-by-sa        6 namensnennung namensnennung weitergabe unter gleichen bedingungen
+cc-by-nc        6 namensnennung namensnennung nicht kommerziell
+cc-by           5 namensnennung (creative commons )?namensnennung
+dl-de-by-2.0    6 datenlizenz datenlizenz deutschland( namensnennung)?( version)?( 2 0)?
+non-commercial  5 gebrauch    nur für( den)? (privaten|nicht ?kommerziellen|nichtkommerziellen) gebrauch
+tous-droits     6 droits      tous( les)? droits( sont)? r[ée]serv[ée]s
+copyright-fr    5 auteur      prot[ée]g[ée]e?s? par le droit d auteur
+no-reproduction 5 reproduction (toute )?reproduction( m[êe]me partielle)?( est)?( strictement)? interdite
+no-permission   5 autorisation sans( l)? autorisation( pr[ée]alable)?( [ée]crite)?
+with-permission 4 autorisation avec l( aimable)? autorisation
+licensed-fr     4 licence     (sous|selon) (la )?licence
+public-domain   5 domaine     (est|sont|dans) (dans )?le domaine public
+etalab-2.0      6 ouverte     licence ouverte( etalab)?( version)?( 2 0)?
+art-libre       6 libre       licence art libre
+cc-by-sa        6 paternit    paternité partage
+cc-by-sa        6 partage     attribution partage dans les m[êe]mes conditions
+cc-by-nc        6 utilisation attribution pas d utilisation commerciale
+non-commercial  5 usage       (pour )?usage non commercial
+personal-use    5 usage       usage strictement (personnel|priv[ée])
+todos-derechos  6 derechos    todos los derechos( est[áa]n)? reservados
+reservados      5 derechos    (reservados todos los derechos|derechos reservados)
+copyright-es    5 derechos    protegid[oa]s? por( los| las leyes de)? derechos de autor
+no-reproduction 5 prohibida   (queda )?prohibida( la| su)? reproducci[óo]n( total o parcial)?
+no-permission   5 autoriza    sin( la)?( previa)? autorizaci[óo]n( previa)?( por escrito)?
+no-permission   5 permiso     sin( el)?( previo)? permiso( previo)?( por escrito)?
+with-permission 4 permiso     con( el)? permiso de
+licensed-es     4 licencia    (bajo|seg[úu]n)( la| una)? licencia
+public-domain   5 dominio     (es|son|de|en)( el| del)? dominio p[úu]blico
+cc-by-sa        6 reconocimiento reconocimiento compartir ?igual
+cc-by-sa        6 compartir   atribuci[óo]n compartir ?igual
+cc-by-nc        6 comercial   (reconocimiento|atribuci[óo]n) no ?comercial
+non-commercial  5 comercial   (para )?uso no comercial
+personal-use    5 personal    (para uso exclusivamente|s[óo]lo para uso) personal
 """
 
 
@@ -189,7 +335,8 @@ def rules() -> tuple[Rule, ...]:
     for text, base in ((BASE_RULES, True), (RULES, False)):
         for line in text.strip().splitlines():
             label, priority, keyword, pattern = line.split(None, 3)
-            read.append(Rule(label, int(priority), keyword, re.compile(f"(?<![^ ])(?:{pattern})(?![^ ])"), base))
+            case = re.NOFLAG if pattern.isascii() else re.IGNORECASE  # only A-Z are lower-cased in the texts
+            read.append(Rule(label, int(priority), keyword, re.compile(f"(?<![^ ])(?:{pattern})(?![^ ])", case), base))
     return tuple(sorted(read, key=lambda rule: -rule.priority))
 
 

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from texts import ODD_TEXTS, documents, letter_words, prose, space_words
@@ -186,6 +187,39 @@ def test_every_wording_of_every_license_rule_is_found():
         assert label in {notice[0] for notice in licenses.find_notices(text.lower())}, text
 
 
+@pytest.mark.parametrize(
+    "label, text",
+    [
+        ("cecill-2.1", "Ce logiciel est régi par la licence CeCILL v2.1"),
+        ("cecill-b", "under the CeCILL-B license"),
+        ("lppl-1.3", "the LaTeX Project Public License, version 1.3c"),
+        ("w3c", "W3C Software Notice and License"),
+        ("apsl-2.0", "Apple Public Source License Version 2.0"),
+        ("zpl-2.1", "Zope Public License, Version 2.1"),
+        ("upl-1.0", "The Universal Permissive License (UPL)"),
+        ("llama", "Llama 3.1 Community License Agreement"),
+        ("cern-ohl-s", "SPDX: CERN-OHL-S-2.0"),
+        ("ogl-uk-3.0", "Open Government Licence v3.0"),
+        ("copyright", "Copyright © 2024 Example"),
+        ("alle-rechte", "© Beispiel GmbH. Alle Rechte vorbehalten."),
+        ("copyright-de", "Dieser Text ist urheberrechtlich geschützt."),
+        ("no-reproduction", "Nachdruck, auch auszugsweise, verboten"),
+        ("licensed-de", "steht unter der MIT-Lizenz"),
+        ("tous-droits", "Tous droits réservés."),
+        ("tous-droits", "TOUS DROITS RÉSERVÉS"),
+        ("copyright-fr", "protégé par le droit d'auteur"),
+        ("no-reproduction", "Toute reproduction, même partielle, est interdite."),
+        ("etalab-2.0", "Licence Ouverte / Etalab, version 2.0"),
+        ("todos-derechos", "Todos los derechos reservados."),
+        ("no-reproduction", "Queda prohibida la reproducción total o parcial"),
+        ("licensed-es", "publicado bajo una licencia libre"),
+    ],
+)
+def test_license_families_and_languages(label, text):
+    (lower,) = pc.ascii_lower(pa.array([text])).to_pylist()
+    assert label in {notice[0] for notice in licenses.find_notices(lower)}
+
+
 def test_license_notices(spark):
     text = "CC-by, and: This work is licensed under the GNU General Public License, version 3. All rights\nreserved. cc by"
     rows = licenses.scan_licenses(documents(spark, [*ODD_TEXTS, text])).orderBy("doc_id").collect()
