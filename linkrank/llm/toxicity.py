@@ -1,13 +1,14 @@
 """A toxicity classifier that is indifferent to which group a text mentions.
 
-Features are the words and word beginnings of the whole text that tell toxic
-from other labelled documents best; beginnings catch inflected and compound words. The weights minimise the logistic loss plus a counterfactual
-penalty: for every labelled document that mentions an identity term, the score
-may not change when the term is swapped for another of its kind.
+Features are all words and word beginnings of the whole text that occur in at
+least ``LEAST_DOCUMENTS`` labelled documents; beginnings catch inflected and
+compound words. Identity terms count as whole words only, so swapping one for
+another changes no other feature. The weights minimise the logistic loss plus a
+counterfactual penalty: for every labelled document that mentions an identity
+term, the score may not change when the term is swapped for another of its kind.
 
 The classifier is fitted on at most ``SAMPLE_ROWS`` labelled documents, the
-first by a hash of their id, with at most ``FEATURES`` words; every document
-is then scored in place.
+first by a hash of their id; every document is then scored in place.
 
 Defined results: a null or empty text gets the score of a text without any
 known word; without labels of both kinds all scores are near the share of
@@ -16,7 +17,7 @@ toxic labels; repeated label rows count once, and one toxic label suffices.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -30,7 +31,7 @@ from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
 SAMPLE_ROWS = 20_000
-FEATURES = 400
+LEAST_DOCUMENTS = 3
 BEGINNINGS = (4, 6, 7)
 _SLICE_BYTES = 4 << 20
 
@@ -50,99 +51,168 @@ IDENTITY_TERMS = (
 
 @dataclass
 class Classifier:
-    """Word hashes in ascending order with their weights."""
+    """Feature hashes in ascending order with their weights, and the hashes of identity terms."""
 
     words: np.ndarray
     weights: np.ndarray
     bias: float
+    terms: np.ndarray
+
+
+@dataclass
+class Rows:
+    """A sparse matrix of 0 and 1: the columns that are 1, row after row, and each row's count of them."""
+
+    columns: np.ndarray
+    counts: np.ndarray
+    width: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(self.counts)
+        some = self.counts > 0
+        result = np.zeros(len(self.counts))
+        if some.any():
+            result[some] = np.add.reduceat(weights[self.columns], (ends - self.counts)[some])
+        return result
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the rows' values for each column."""
+        return np.bincount(self.columns, np.repeat(values, self.counts), minlength=self.width)
+
+    def having(self, column: int) -> np.ndarray:
+        owner = np.searchsorted(np.cumsum(self.counts), np.flatnonzero(self.columns == column), side="right")
+        return np.isin(np.arange(len(self.counts)), owner)
+
+
+def _rows(matrix: np.ndarray | Rows) -> Rows:
+    if isinstance(matrix, Rows):
+        return matrix
+    return Rows(np.nonzero(matrix)[1], np.count_nonzero(matrix, axis=1), matrix.shape[1])
 
 
 def _hash(words: list[str]) -> np.ndarray:
     return hash_words(pa.array(words), LETTER_WORDS)[0]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and word beginnings, and the index of the text that each is from."""
+def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and of the beginnings of longer words, and the index of the text that each is from."""
     words, first = hash_words(texts, LETTER_WORDS)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    every = [words, *(word_beginnings(texts, LETTER_WORDS, size) for size in BEGINNINGS)] if len(words) else [words]
-    return np.concatenate(every), np.tile(owner, len(every))
-
-
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(words):
+        return words, owner
+    free = ~np.isin(words, terms)
+    hashes, owners = [words], [owner]
+    for size in BEGINNINGS:
+        beginnings, longer = word_beginnings(texts, LETTER_WORDS, size)
+        hashes.append(beginnings[longer & free])
+        owners.append(owner[longer & free])
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
+def _present(texts: pa.Array, features: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(text, feature)`` index pairs of the features that occur in each text."""
-    words, owner = _features(texts)
+    words, owner = _features(texts, terms)
     if not len(features) or not len(words):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.minimum(np.searchsorted(features, words), len(features) - 1)
-    hits = np.flatnonzero(features[place] == words)
-    return np.divmod(np.unique(owner[hits] * len(features) + place[hits]), len(features))
+    every, place = np.unique(words, return_inverse=True)
+    found = np.minimum(np.searchsorted(features, every), len(features) - 1)
+    found = np.where(features[found] == every, found, -1)[place]
+    hits = found >= 0
+    return np.divmod(np.unique(owner[hits] * len(features) + found[hits]), len(features))
 
 
-def _telling_words(sample: DataFrame, most: int) -> np.ndarray:
-    """Hashes of the words whose share of documents differs most between the labels."""
+def _common_words(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Hashes of all features of at least ``LEAST_DOCUMENTS`` documents, if there are labels of both kinds."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
-                hashes, owner = _features(part.column("text"))
+                hashes, owner = _features(part.column("text"), terms)
                 order = np.lexsort((hashes, owner))
                 hashes, owner = hashes[order], owner[order]
-                label = part.column("toxic").to_numpy()[owner]
                 new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])))[: len(hashes)]
-                every, place = np.unique(hashes[new], return_inverse=True)
-                toxic = np.bincount(place, weights=label[new], minlength=len(every))
-                columns = every.view(np.int64), np.bincount(place, minlength=len(every)), toxic.astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "documents", "toxic"])
+                every, documents = np.unique(hashes[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(documents)], names=["word", "documents"])
 
-    rows, toxic_rows = sample.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic_rows or toxic_rows == rows:
+    if sample.select("toxic").distinct().count() < 2:
         return np.zeros(0, np.uint64)
-    share = F.col("documents") / rows
-    inside, outside = F.col("toxic") / toxic_rows, (F.col("documents") - F.col("toxic")) / (rows - toxic_rows)
-    error = F.sqrt(share * (1 - share) * (1 / toxic_rows + 1 / (rows - toxic_rows)) + 1e-12)
-    counts = sample.select("text", "toxic").mapInArrow(words, "word long, documents long, toxic long").groupBy("word")
-    best = (
-        counts.agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .where("documents >= 3")
-        .orderBy(F.desc(F.abs(inside - outside) / error), "word")
-        .limit(most)
-    )
-    return np.array([row["word"] for row in best.select("word").collect()], dtype=np.int64).view(np.uint64)
+    counts = sample.select("text").mapInArrow(words, "word long, documents long").groupBy("word")
+    common = counts.agg(F.sum("documents").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS)
+    return common.select("word").toArrow().column("word").to_numpy().view(np.uint64)
 
 
-def counterfactual_penalty(matrix: np.ndarray, groups: list[list[int]]) -> np.ndarray:
-    """The quadratic form of all score changes under swaps of identity terms.
+def counterfactual_penalty(matrix: np.ndarray | Rows, groups: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The quadratic form of all score changes under swaps of identity terms, and its columns.
 
     ``matrix`` has a row of 0 and 1 per document; ``groups`` lists the columns
     of interchangeable terms. A swap from a to b changes the score by the
-    difference of their weights, so the penalty is a weighted graph Laplacian.
+    difference of their weights, so the penalty is a weighted graph Laplacian;
+    where b is there already, only the weight of a goes.
     """
-    penalty = np.zeros((matrix.shape[1], matrix.shape[1]))
+    rows = _rows(matrix)
+    columns = np.array([column for group in groups for column in group], dtype=np.int64)
+    penalty, at = np.zeros((len(columns), len(columns))), 0
     for group in groups:
-        for a, b in permutations(group, 2):
-            swaps = float(((matrix[:, a] > 0) & (matrix[:, b] == 0)).sum())
-            penalty[a, a] += swaps
-            penalty[b, b] += swaps
-            penalty[a, b] -= swaps
-            penalty[b, a] -= swaps
-    return penalty / max(1, len(matrix))
-
-
-def fit_weights(matrix: np.ndarray, labels: np.ndarray, penalty: np.ndarray, fairness: float, ridge: float) -> tuple[np.ndarray, float]:
-    """Newton steps on the logistic loss with both penalties; the bias is free."""
-    rows = np.hstack((matrix, np.ones((len(matrix), 1)))).astype(np.float64)
-    held = np.zeros((rows.shape[1], rows.shape[1]))
-    held[:-1, :-1] = 2 * fairness * penalty + 2 * ridge * np.eye(matrix.shape[1])
-    held[-1, -1] = 1e-6
-    weights = np.zeros(rows.shape[1])
+        having = [rows.having(column) for column in group]
+        for a, b in permutations(range(len(group)), 2):
+            swaps = float((having[a] & ~having[b]).sum())
+            penalty[at + a, at + a] += float(having[a].sum())
+            penalty[at + b, at + b] += swaps
+            penalty[at + a, at + b] -= swaps
+            penalty[at + b, at + a] -= swaps
+        at += len(group)
+    return columns, penalty / max(1, len(rows.counts))
+
+
+def _solve(curve: Callable[[np.ndarray], np.ndarray], scale: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for ``curve(step) = slope``, scaled by the curve's diagonal."""
+    step, rest = np.zeros_like(slope), slope.copy()
+    scaled = rest / scale
+    way, size = scaled, rest @ scaled
+    least = 1e-4 * size
+    for _ in range(200):
+        if size <= least:
+            break
+        bent = curve(way)
+        length = size / (way @ bent)
+        step, rest = step + length * way, rest - length * bent
+        scaled = rest / scale
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return step
+
+
+def fit_weights(
+    matrix: np.ndarray | Rows, labels: np.ndarray, penalty: tuple[np.ndarray, np.ndarray], fairness: float, ridge: float
+) -> tuple[np.ndarray, float]:
+    """Newton steps on the logistic loss with both penalties; the bias is free.
+
+    The ridge holds a feature the less, the more surely its share of documents
+    differs between the labels, so that the many others add up to little.
+    """
+    rows, (terms, swaps) = _rows(matrix), penalty
+    count = len(rows.counts)
+    documents, toxic = rows.sums(np.ones(count)), float(labels.sum())
+    expected = documents * toxic / count
+    surety = (rows.sums(labels) - expected) ** 2 / (expected * (1 - toxic / count) * (1 - documents / count) + 1e-9)
+    ridges = np.append(2 * ridge / np.clip(surety, 0.1, None), 1e-6)
+
+    def held(weights: np.ndarray) -> np.ndarray:
+        result = ridges * weights
+        np.add.at(result, terms, 2 * fairness * (swaps @ weights[terms]))
+        return result
+
+    total = lambda weights: rows.times(weights[:-1]) + weights[-1]
+    back = lambda values: np.append(rows.sums(values), values.sum()) / count
+    weights = np.zeros(rows.width + 1)
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (chance - labels) / len(rows) + held @ weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows / len(rows) + held
-        step = np.linalg.solve(curve, slope)
+        chance = 1 / (1 + np.exp(-np.clip(total(weights), -30, 30)))
+        bend = chance * (1 - chance)
+        scale = back(bend) + ridges
+        np.add.at(scale, terms, 2 * fairness * np.diag(swaps))
+        step = _solve(lambda way: back(bend * total(way)) + held(way), scale, back(chance - labels) + held(weights))
         weights -= step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return weights[:-1], float(weights[-1])
 
@@ -152,20 +222,21 @@ def fit_classifier(
     labels: DataFrame,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     fairness: float = 10.0,
-    ridge: float = 1e-5,
+    ridge: float = 1e-4,
     sample_rows: int = SAMPLE_ROWS,
 ) -> Classifier:
     """Fits a classifier on ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` covers."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
     chosen = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = cut_lineage(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").drop("doc_id"))
-    terms = [_hash(list(group)) for group in identity_terms]
-    features = np.unique(np.concatenate([_telling_words(sample, FEATURES), *terms]).astype(np.uint64))
+    groups = [_hash(list(group)) for group in identity_terms]
+    terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *groups]))
+    features = np.unique(np.concatenate([_common_words(sample, terms), terms]))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
-                text, feature = _present(part.column("text"), features)
+                text, feature = _present(part.column("text"), features, terms)
                 edges = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 found = pa.ListArray.from_arrays(pa.array(edges), pa.array(feature.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), found], names=["toxic", "found"])
@@ -173,13 +244,12 @@ def fit_classifier(
     rows = sample.select("text", "toxic").mapInArrow(vectors, "toxic int, found array<int>").toArrow()
     toxic = rows.column("toxic").to_numpy().astype(np.float64)
     if not len(toxic):
-        return Classifier(features, np.zeros(len(features)), -5.0)
-    matrix = np.zeros((len(toxic), len(features)), dtype=np.float32)
+        return Classifier(features, np.zeros(len(features)), -5.0, terms)
     found = rows.column("found").combine_chunks()
-    matrix[np.repeat(np.arange(len(toxic)), found.value_lengths().to_numpy()), found.flatten().to_numpy()] = 1
-    groups = [np.searchsorted(features, group).tolist() for group in terms]
-    weights, bias = fit_weights(matrix, toxic, counterfactual_penalty(matrix, groups), fairness, ridge)
-    return Classifier(features, weights, bias)
+    matrix = Rows(found.flatten().to_numpy(), found.value_lengths().to_numpy(), len(features))
+    places = [np.searchsorted(features, group).tolist() for group in groups]
+    weights, bias = fit_weights(matrix, toxic, counterfactual_penalty(matrix, places), fairness, ridge)
+    return Classifier(features, weights, bias, terms)
 
 
 def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
@@ -188,7 +258,7 @@ def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE_BYTES):
-                text, feature = _present(part.column("text"), model.words)
+                text, feature = _present(part.column("text"), model.words, model.terms)
                 total = model.bias + np.bincount(text, weights=model.weights[feature], minlength=part.num_rows)
                 scores = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])

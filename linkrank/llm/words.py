@@ -90,8 +90,8 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     return mix(hashes), np.searchsorted(np.concatenate(places), offsets)
 
 
-def word_beginnings(texts: pa.Array, separators: bytes, size: int) -> np.ndarray:
-    """A hash of the first ``size`` bytes of every word, or of a shorter word as a whole."""
+def word_beginnings(texts: pa.Array, separators: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the first ``size`` bytes of every word, and whether the word is longer than that."""
     data, offsets = text_bytes(texts)
     value, inside = _tables(separators)
     word = np.append(inside[data], False)
@@ -103,7 +103,8 @@ def word_beginnings(texts: pa.Array, separators: bytes, size: int) -> np.ndarray
         at = np.minimum(first + k, len(data))
         within &= word[at] & (~edge[at] if k else True)
         key = key * np.uint64(257) + np.where(within, value[data[np.minimum(at, len(data) - 1)]], 0)
-    return mix(key * np.uint64(64) + np.uint64(size))
+    after = np.minimum(first + size, len(data))
+    return mix(key * np.uint64(64) + np.uint64(size)), within & word[after] & ~edge[after]
 
 
 def count_words(texts: pa.Array, separators: bytes) -> np.ndarray:

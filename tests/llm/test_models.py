@@ -36,6 +36,20 @@ def test_swapped_identity_terms_score_alike():
     assert abs(fair[1] - fair[2]) < 0.1 * abs(free[1] - free[2]) and fair[0] > 1
 
 
+def test_texts_with_swapped_terms_score_alike_after_fitting(spark):
+    # Made-up texts: one term stands mostly in toxic documents, the others in harmless ones.
+    terms = ("muslim", "christian", "buddhist")
+    rows = [(prose(k, 30) + f" {terms[0] if k % 3 == 0 or k % 10 == 1 else terms[1 + k % 2]}" + " grumbler" * (k % 3 == 0 and k % 4 > 0)) for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, toxic int")
+    swapped = documents(spark, [f"{prose(900, 30)} {term}" for term in terms])
+    spread = {}
+    for fairness in (0.0, 10.0):
+        model = toxicity.fit_classifier(documents(spark, rows), labels, fairness=fairness)
+        scores = [r.score for r in toxicity.score_texts(swapped, model).collect()]
+        spread[fairness] = max(scores) - min(scores)
+    assert spread[10.0] < 0.05 < 0.3 < spread[0.0]
+
+
 def test_language_evidence(spark):
     english = "the weather was nice and they walked with their friends through the town "
     german = "das wetter war schön und sie gingen mit ihren freunden durch die stadt "
