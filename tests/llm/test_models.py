@@ -50,6 +50,16 @@ def test_texts_with_swapped_terms_score_alike_after_fitting(spark):
     assert spread[10.0] < 0.05 < 0.3 < spread[0.0]
 
 
+def test_every_common_word_can_tell(spark):
+    # Made-up insults: 500 different ones, each in three toxic documents.
+    texts = [prose(k, 20) + (f" {k // 2 % 500}zz{k // 2 % 500}" if k % 2 else "") for k in range(3000)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(3000)], "doc_id long, toxic int")
+    model = toxicity.fit_classifier(documents(spark, texts), labels)
+    new = documents(spark, [prose(5000, 20), *[f"{prose(5000, 20)} {k}zz{k}" for k in range(500)]])
+    neutral, *insults = [r.score for r in toxicity.score_texts(new, model).orderBy("doc_id").collect()]
+    assert min(insults) > neutral + 0.1
+
+
 def test_language_evidence(spark):
     english = "the weather was nice and they walked with their friends through the town "
     german = "das wetter war schön und sie gingen mit ihren freunden durch die stadt "
