@@ -34,8 +34,10 @@ from linkrank.sources.tables import load_table
 
 CAPACITY = 2048
 END_TOKEN = 1
-_SLICE_BYTES = 16 << 20
-_CACHED_WORDS = 400_000
+_SLICE_BYTES = 2 << 20
+# A worker remembers the ids of words that take about this much memory.
+_CACHE_BYTES = 48 << 20
+_ENTRY_BYTES = 200
 
 
 @lru_cache
@@ -71,6 +73,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(description)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         letters = np.zeros(256, dtype=bool)
         letters[[c for c in range(128) if chr(c).isalpha()]] = True
         other = np.zeros(256, dtype=bool)
@@ -96,13 +99,14 @@ class WordTokenizer:
         return pc.ascii_split_whitespace(column)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+        if self.known_bytes > _CACHE_BYTES:
+            self.known, self.known_bytes = {}, 0
         new = [w for w in words if w not in self.known]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                self.known_bytes += len(word) + len(self.known[word]) + _ENTRY_BYTES
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
