@@ -22,9 +22,10 @@ _MASK = (1 << 64) - 1
 
 
 @lru_cache
-def _tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _tables(separators: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     value = np.arange(1, 257, dtype=np.uint64)
-    value[ord("A") : ord("Z") + 1] = value[ord("a") : ord("z") + 1]
+    if fold:
+        value[ord("A") : ord("Z") + 1] = value[ord("a") : ord("z") + 1]
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
     return value, inside
@@ -52,7 +53,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, separators: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and the index of each text's first word.
 
     The second array has one more element than there are texts, the number
@@ -60,7 +61,7 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     sums over slices of the buffer, so memory does not grow with one long text.
     """
     data, offsets = text_bytes(texts)
-    value, inside = _tables(separators)
+    value, inside = _tables(separators, fold)
     powers, inverses = _powers()
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
