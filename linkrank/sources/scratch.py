@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# With this on, a query's shuffle files go as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up first for local sessions."""
@@ -46,10 +49,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     history. One write job does it (``checkpoint()`` needs a count and a
     write). The frame read back keeps neither the hash partitioning nor the
     order of partitions; use :func:`ordered_checkpoint` where that matters.
+    The table replaces the shuffle files that led to it, so they are freed at once.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "cut")
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
