@@ -38,6 +38,8 @@ _SLICE_BYTES = 2 << 20
 # A worker remembers the ids of words that take about this much memory.
 _CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 200
+# Counts per worker and class are broadcast up to this many rows.
+_MOST_BROADCAST_COUNTS = 1_000_000
 
 
 @lru_cache
@@ -213,9 +215,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     root of the capacity), never anything per document or worker.
     """
     spark = pieces.sparkSession
-    counts = pieces.groupBy("length", "worker").agg(F.count("*").alias("made"))
+    counts = cut_lineage(pieces.groupBy("length", "worker").agg(F.count("*").alias("made")))
     earlier = Window.partitionBy("length").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "worker", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("before"))
+    if counts.count() <= _MOST_BROADCAST_COUNTS:
+        before = F.broadcast(before)
     totals = {r["length"]: r["made"] for r in counts.groupBy("length").agg(F.sum("made").alias("made")).collect()}
     rests = {size: made % (capacity // size) * size for size, made in totals.items() if made % (capacity // size)}
     shared, sequence, classes = first_fit(rests, capacity), 0, []
