@@ -67,9 +67,7 @@ def rank_summary_job(spark: SparkSession, summary: DataFrame, work_dir: str, ite
     graph = prepare_rank_graph(summary)
     ranks = iterate_ranks(graph, initial_ranks(graph, graph.total_lines), iterations)
     graph.release()
-    order = best_first(tolerant=True)
-    write_ranking_file(ranks, f"{work_dir}/ranking", order)
-    return ranks.orderBy(*order)
+    return write_ranking_file(ranks, f"{work_dir}/ranking", best_first())
 
 
 def rank_corpus(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ def read_corpus(spark: SparkSession, paths: str | Sequence[str], fmt: str = "tex
     ``fmt="text"`` reads raw text files, one line per row. ``fmt="parquet"``
     reads tables that hold the lines in a ``value`` column. Several locations
     are read as one input; the schema is declared, never inferred, and lines
-    are kept byte for byte, including empty lines and exact repeats.
+    are kept byte for byte, including empty lines and exact repeats. Only a
+    line feed ends a line.
     """
     locations = [paths] if isinstance(paths, str) else list(paths)
     if not locations:
         raise ValueError("read_corpus needs at least one location")
     if fmt == "text":
-        return spark.read.schema(CORPUS_SCHEMA).text(locations)
+        return spark.read.schema(CORPUS_SCHEMA).option("lineSep", "\n").text(locations)
     if fmt == "parquet":
         return spark.read.schema(CORPUS_SCHEMA).parquet(*locations).select("value")
     raise ValueError(f"unknown corpus format {fmt!r}; use 'text' or 'parquet'")

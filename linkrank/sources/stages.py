@@ -66,6 +66,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def complete_stages(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written stage folders directly below ``path``."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+
+
+def delete_stage(spark: SparkSession, path: str) -> None:
+    """Deletes a stage folder; for stages that the calling job wrote itself."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def numbered_folders(spark: SparkSession, path: str, prefix: str = "v=") -> list[int]:
     """Numbers of the complete (``_SUCCESS``) subfolders named ``<prefix><n>``."""
     fs, jpath = _hadoop_fs(spark, path)
