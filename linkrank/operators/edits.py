@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.markup import has_title_tags, title_of
+from linkrank.functions.markup import has_title_tags, link_targets, title_of
+from linkrank.operators.ordering import number_rows
+from linkrank.sources.scratch import cut_lineage
 
 DELETE = "delete"
 
@@ -80,3 +82,32 @@ def merge_summary(summary: DataFrame, latest: DataFrame, fresh_summary: DataFram
     edited = latest.select(F.col("title").alias("_edited"))
     kept = summary.join(edited, summary["title"] == edited["_edited"], "left_anti")
     return kept.unionByName(fresh_summary)
+
+
+def link_changes(edits: DataFrame, summary: DataFrame) -> DataFrame:
+    """``edit_id, title, target, change``: links that each valid edit added or removed.
+
+    A title's versions are its dump page and then its valid edits by event time,
+    ties by edit id, however late they arrived; a delete has no links. ``summary``
+    is the dump's link summary. Every version's links count once for its own edit
+    and once, taken away, for the edit after it, so no task ever holds a title's
+    whole history.
+    """
+    kept = ["edit_id", "title", "event_time", "kind", "value"]
+    valid = cut_lineage(unique_edits(classify_edits(edits).where(F.col("problem").isNull()).select(kept)))
+    order = [F.col("title").asc(), F.col("event_time").asc(), F.col("edit_id").asc()]
+    placed = number_rows(valid.select("edit_id", "title", "event_time"), order, "at").select("edit_id", "title", "at")
+    before = placed.select((F.col("at") + 1).alias("at"), F.col("title").alias("same"), F.col("edit_id").alias("earlier"))
+    steps = cut_lineage(placed.join(before, "at", "left").withColumn("earlier", F.when(F.col("same") == F.col("title"), F.col("earlier"))))
+    linked = valid.where((F.col("kind") != F.lit(DELETE)) & (F.length("title") > 0))
+    links = cut_lineage(
+        linked.select("edit_id", F.explode(link_targets(F.col("value"))).alias("target"))
+        .groupBy("edit_id", "target")
+        .agg(F.count("*").alias("n"))
+    )
+    follows = steps.where(F.col("earlier").isNotNull()).select("edit_id", F.col("earlier"))
+    first = steps.where(F.col("earlier").isNull()).select("edit_id", "title")
+    gone = links.withColumnRenamed("edit_id", "earlier").join(follows, "earlier").select("edit_id", "target", -F.col("n"))
+    dumped = summary.where(F.col("target").isNotNull()).join(first, "title").select("edit_id", "target", -F.col("n"))
+    change = links.unionAll(gone).unionAll(dumped).groupBy("edit_id", "target").agg(F.sum("n").alias("change")).where("change != 0")
+    return change.join(steps.select("edit_id", "title"), "edit_id").select("edit_id", "title", "target", "change")

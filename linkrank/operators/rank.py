@@ -147,10 +147,13 @@ def initial_ranks(graph: RankGraph, total_lines: int) -> DataFrame:
     return graph.pages.select("title", starting_rank(total_lines).alias("rank"))
 
 
-def page_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``src, salt, share``: each linking page's rank split per occurrence, per bucket."""
+def page_shares(graph: RankGraph, ranks: DataFrame, split: F.Column | None = None) -> DataFrame:
+    """``src, salt, share``: each linking page's rank split per occurrence, per bucket.
+
+    ``split`` replaces the plain quotient for ranks that are no single number.
+    """
     joined = ranks.join(graph.pages.hint("merge"), "title").where(F.col("out_degree") > 0)
-    share = (F.col("rank") / F.col("out_degree")).alias("share")
+    share = (F.col("rank") / F.col("out_degree") if split is None else split).alias("share")
     if not graph.salted:
         return joined.select(F.col("title").alias("src"), share)
     return joined.select(

@@ -60,18 +60,20 @@ line_total AS (
 )"""
 
 
-def rank_steps_cte(iterations: int = 10, damping: str = "0.85", start: str = "r0") -> str:
+def rank_steps_cte(
+    iterations: int = 10, damping: str = "0.85", start: str = "r0", name: str = "r", pages: str = "pages"
+) -> str:
     """CTEs ``r1`` .. ``rK``: damped steps over ``occ``/``degrees``/``pages`` from ``start``."""
     parts = []
     prev = start
     for i in range(1, iterations + 1):
         parts.append(
             f"""
-r{i} AS MATERIALIZED (
+{name}{i} AS MATERIALIZED (
   SELECT p.title,
          (CAST(1.0 AS DOUBLE) - CAST({damping} AS DOUBLE))
            + CAST({damping} AS DOUBLE) * coalesce(i.inbound, CAST(0.0 AS DOUBLE)) AS rank
-  FROM pages p
+  FROM {pages} p
   LEFT JOIN (
     SELECT o.dst, sum(r.rank / d.deg) AS inbound
     FROM occ o JOIN {prev} r ON r.title = o.src JOIN degrees d ON d.title = o.src
@@ -79,7 +81,7 @@ r{i} AS MATERIALIZED (
   ) i ON i.dst = p.title
 )"""
         )
-        prev = f"r{i}"
+        prev = f"{name}{i}"
     return ",".join(parts)
 
 

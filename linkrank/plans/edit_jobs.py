@@ -8,14 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.edits import bad_edits, latest_versions, merge_summary, unique_edits
+from linkrank.operators.edits import bad_edits, latest_versions, link_changes, merge_summary, unique_edits
 from linkrank.operators.graph import build_link_graph, link_summary
+from linkrank.operators.rank import prepare_rank_graph
+from linkrank.operators.rank_updates import update_ranks, with_residuals
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, START_RANKS_CTE, rank_steps_cte
+from linkrank.plans.rank_reports import fixed_point
 from linkrank.plans.ranking import rank_summary_job
 from linkrank.sources.scratch import cut_lineage, fresh_folder
 from linkrank.sources.stages import GRAPH_SCHEMA, load_latest, load_stage, save_stage, save_version
 from linkrank.sources.tables import load_table
 
+RANKS_WITH_RESIDUALS = "title string, rank double, residual double"
+
 
 def _edits(spark: SparkSession, table_dir: str) -> DataFrame:
     return load_table(spark, table_dir, "page_edits")
@@ -159,6 +164,26 @@ def rerank_after_edits(spark: SparkSession, table_dir: str) -> DataFrame:
 RERANK_AFTER_EDITS_SQL = _on_merged("," + START_RANKS_CTE + "," + rank_steps_cte(10) + "\nSELECT title, rank FROM r10")
 
 
+def rank_delta_update(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Converged ranks of the dump, brought up to date with the edit feed: ``title, rank``.
+
+    The ranks before the edits are saved as a stage. Only pages that the edits
+    affect are ranked again, and the new state is saved for the next batch.
+    """
+    folder = fresh_folder(spark, "rank-update")
+    dump = cut_lineage(link_summary(load_table(spark, table_dir, "dump_lines").select("line_id", "value"), id_col="line_id"))
+    graph = prepare_rank_graph(dump)
+    save_stage(with_residuals(graph, fixed_point(graph)), f"{folder}/before")
+    graph.release()
+    latest = cut_lineage(latest_versions(_edits(spark, table_dir)))
+    fresh = link_summary(latest.where(F.col("kind") != F.lit("delete")).select("value"))
+    merged = cut_lineage(merge_summary(dump, latest, fresh))
+    state = load_stage(spark, f"{folder}/before", RANKS_WITH_RESIDUALS)
+    updated, _ = update_ranks(state, dump, merged, latest.select("title"))
+    save_stage(updated, f"{folder}/after")
+    return load_stage(spark, f"{folder}/after", RANKS_WITH_RESIDUALS).select("title", "rank")
+
+
 def _utc_date(time: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     days = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
@@ -171,6 +196,12 @@ def _utc_hour(time: str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
+def link_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Links that each valid edit added to or removed from its page: ``edit_id, title, target, change``."""
+    lines = load_table(spark, table_dir, "dump_lines").select("line_id", "value")
+    return link_changes(_edits(spark, table_dir), link_summary(lines, id_col="line_id"))
+
+
 def late_edit_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per event day: edits, edits more than an hour late, and the longest delay."""
     edits = unique_edits(_edits(spark, table_dir))

@@ -141,12 +141,7 @@ def steps_to_fixed_point(pages: int, tolerance: float, damping: float = DAMPING)
     return math.ceil(math.log(max(pages, 1) / (tolerance * (1.0 - damping))) / -math.log(damping))
 
 
-def rank_until_converged(
-    spark: SparkSession,
-    table_dir: str,
-    tolerance: float = 1e-7,
-    check_every: int = 6,
-) -> DataFrame:
+def fixed_point(graph: RankGraph, tolerance: float = 1e-7, check_every: int = 6) -> DataFrame:
     """Ranks until the update stops changing them: the step's fixed point.
 
     ``k`` steps of the update form a contraction with factor ``d^k`` in the
@@ -160,13 +155,12 @@ def rank_until_converged(
     The check compares two saved states, which are partitioned alike, so it
     adds no shuffle.
     """
-    run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
-    ranks = save_state(initial_ranks(run.graph, run.total))
+    ranks = save_state(initial_ranks(graph, graph.total_lines))
     factor = DAMPING**check_every
     bound = tolerance * (1.0 - DAMPING) * (1.0 - factor) / factor
-    done, enough = 0, steps_to_fixed_point(run.graph.pages.count(), tolerance)
+    done, enough = 0, steps_to_fixed_point(graph.pages.count(), tolerance)
     while done < enough:
-        nxt = iterate_ranks(run.graph, ranks, check_every)
+        nxt = iterate_ranks(graph, ranks, check_every)
         done += check_every
         change = nxt.join(ranks.withColumnRenamed("rank", "before"), "title").agg(
             F.sum(F.abs(F.col("rank") - F.col("before")))
@@ -174,6 +168,13 @@ def rank_until_converged(
         ranks = nxt
         if change is None or change <= bound:
             break
+    return ranks
+
+
+def rank_until_converged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ranks of the dump at the fixed point of the damped update, however many steps it takes."""
+    run = prepare_lines(_dump(spark, table_dir), id_col="line_id")
+    ranks = fixed_point(run.graph)
     run.release()
     return ranks
 

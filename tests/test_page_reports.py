@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from graphs import corpus, known, random_graph
 
 from linkrank.operators.clicks import click_distances
 from linkrank.operators.graph import link_summary
-from linkrank.operators.links import known_links
+from linkrank.operators.hubs import hubs_and_authorities
+from linkrank.operators.links import known_links, page_titles
 from linkrank.operators.related import related_pages
+from linkrank.plans.page_reports import rank_by_origin, rank_without_busiest
+from linkrank.plans.runs import rank_lines
 
 
 def links_of(spark, graph):
@@ -62,3 +66,51 @@ def test_clicks_match_brute_force_with_ties_and_a_long_chain(spark):
     expected = brute_clicks(known(graph), starts)
     assert {r.title: (r.clicks, r.start) for r in got.collect()} == expected
     assert expected["C55"] == (56, "S1") and "Alone" not in expected
+
+
+def test_hub_scores_match_a_matrix_and_stay_finite(spark):
+    graph = random_graph(40, 120, seed=5, hubs=12)
+    titles, inner = list(graph), known(graph)
+    matrix = np.array([[inner[s].count(t) for t in titles] for s in titles], dtype=float)
+    hub = np.ones(len(titles))
+    for _ in range(10):
+        authority = matrix.T @ hub
+        hub = matrix @ authority
+    summary = link_summary(corpus(spark, graph))
+    got = {r.title: r for r in hubs_and_authorities(known_links(summary), page_titles(summary)).collect()}
+    assert [got[t].authority for t in titles] == pytest.approx(list(authority / np.linalg.norm(authority)), abs=1e-12)
+    assert [got[t].hub for t in titles] == pytest.approx(list(hub / np.linalg.norm(hub)), abs=1e-12)
+
+
+def test_pages_without_links_have_no_hub_scores(spark):
+    summary = link_summary(corpus(spark, {"A": ["Missing"], "B": []}))
+    got = hubs_and_authorities(known_links(summary), page_titles(summary)).collect()
+    assert sorted(map(tuple, got)) == [("A", 0.0, 0.0), ("B", 0.0, 0.0)]
+
+
+def test_ranks_by_origin_add_up_to_the_ordinary_rank(spark):
+    graph = random_graph(30, 90, seed=6)
+    graph = {("Help:" + t if k % 3 == 0 else t): ["Help:" + x if x[-1] in "036" else x for x in targets] for k, (t, targets) in enumerate(graph.items())}
+    namespaces = spark.createDataFrame([(0, "", True), (12, "Help", False), (14, "Unused", False)], "ns_id int, prefix string, content boolean")
+    rows = rank_by_origin(link_summary(corpus(spark, graph)), namespaces).collect()
+    ranks = {r.title: r.rank for r in rank_lines(corpus(spark, graph)).ranks.collect()}
+    added = dict.fromkeys(graph, 0.0)
+    for r in rows:
+        added[r.title] += r.rank
+    assert added == pytest.approx(ranks, rel=1e-12)
+    assert {r.ns_id for r in rows} == {0, 12} and len(rows) > len(graph)
+
+
+def test_sensitivity_equals_two_full_rankings(spark):
+    graph = random_graph(30, 90, seed=7)
+    graph["P004"] += ["P009"] * 40 + ["P004"] * 99
+    got = {r.title: r for r in rank_without_busiest(link_summary(corpus(spark, graph))).collect()}
+    before = {r.title: r.rank for r in rank_lines(corpus(spark, graph)).ranks.collect()}
+    after = {r.title: r.rank for r in rank_lines(corpus(spark, {t: x for t, x in graph.items() if t != "P009"})).ranks.collect()}
+    place = lambda ranks, t: 1 + sum(float(f"{r:.11e}") > float(f"{ranks[t]:.11e}") for r in ranks.values())
+    assert (got["P009"].rank_after, got["P009"].position_after, got["P009"].ratio) == (None, None, None)
+    for t, r in got.items():
+        assert (r.rank_before, r.position_before) == (pytest.approx(before[t]), place(before, t))
+        if t != "P009":
+            assert (r.rank_after, r.position_after) == (pytest.approx(after[t]), place(after, t))
+            assert r.ratio == pytest.approx(after[t] / before[t])
