@@ -43,6 +43,8 @@ TEXT_WEIGHT = 0.3
 #: A text is no known language if evenly spread trigrams explain it better by this much.
 MISFIT = 20.0
 _SLICE_BYTES = 1 << 20
+# The ids of rejected documents are broadcast up to this many.
+_MOST_BROADCAST_IDS = 1_000_000
 
 
 @dataclass
@@ -246,4 +248,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     if not model.languages:
         return docs
     known = identify_languages(rows, model).groupBy("id").agg(F.max(F.col("language").isNotNull()).alias("known"))
-    return docs.join(known.where("not known").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    unknown = cut_lineage(known.where("not known").select(F.col("id").alias("doc_id")))
+    if unknown.count() <= _MOST_BROADCAST_IDS:
+        # Few documents go, so the texts need not move to meet them.
+        unknown = F.broadcast(unknown)
+    return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
