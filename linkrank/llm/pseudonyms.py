@@ -8,23 +8,31 @@ never share one, and the key holder can turn it back. Recognised are:
 - card and account numbers of 13 to 19 digits with a valid check digit, which
   stays valid, in one piece or in the groups that cards show (as 4-4-4-4, 4-6-5
   or 6-13) with single spaces or hyphens between them;
+- bank accounts (IBAN) of their country's length with valid check digits, which
+  stay valid; the country and all other letters stay;
+- US social security numbers with hyphens, outside the ranges that are never issued;
 - telephone numbers with a country code, which stays, with or without separators;
-- national telephone numbers: three, three and four digits, or a leading 0, which
-  stays, before an area code and number;
+- national telephone numbers written as (415) 555-2671, 415-555-2671 or 415.555.2671;
+- other national numbers, as 415 555 2671 or with a leading 0, which stays, if a
+  word such as "tel" or "call" stands shortly before them on the same line;
 - e-mail addresses, whose domain stays;
-- IPv4 addresses;
+- IPv4 addresses, and IPv6 addresses of at least three groups;
 - hexadecimal secrets of 32 to 64 digits;
-- dates from 1901 to 2096, as 2026-11-30, 30.11.2026 or 11/30/2026.
+- dates from 1901 to 2096, as 2026-11-30, 30.11.2026, 11/30/2026 or 30/11/2026;
+  with slashes the month comes first unless that gives no date.
 
-Only the digits of cards and telephone numbers are permuted, so a number has one
-pseudonym however it is grouped. Numbers that fail their check and all other text
-stay as they are. What counts as a value depends on nothing that a pseudonym
+Only the digits of cards, accounts and telephone numbers are permuted, so a number
+has one pseudonym however it is grouped. Numbers that fail their check and all other
+text stay as they are. What counts as a value depends on nothing that a pseudonym
 changes, or values could not be found again to turn them back. A null text
-stays null; every row and column is kept.
+stays null; every row and column is kept, repeated rows alike; an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +54,19 @@ PHONE = (
     r"|\d{8,15}(?!\d)"
     r"|(?=\d(?:[ ./()-]{0,2}\d){6})\d{1,3}(?:[ ./-]?\(\d{1,5}\)[ ./-]?|[ ./-])\d{1,12}(?:[ ./-]\d{2,8}){0,4}(?!\d))"
 )
-_AMERICAN = r"(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|(?<![\p{L}\d.])\d{3}(?<dash>[ .-])\d{3}\k<dash>\d{4})(?![\p{L}\d])"
+_AMERICAN = r"(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|(?<![\p{L}\d.-])\d{3}(?<dash>[.-])\d{3}\k<dash>\d{4})(?![\p{L}\d]|-\d)"
+_SPACED = r"(?<![\p{L}\d.])\d{3} \d{3} \d{4}(?![\p{L}\d])"
 _TRUNK = (
     r"(?:\(0\d{1,4}\)[ -]?\d{3,8}(?:[ -]\d{2,6}){0,2}|(?<![\p{L}\d.,:/-])(?:0\d(?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}"
     r"|0\d{2,4}(?: ?[/-] ?| )\d{3,8}(?:[ -]\d{2,6}){0,2}|0\d{9,11}))(?![\p{L}\d])"
 )
+#: Beginnings of words that announce a telephone number, in English, German, French and Spanish.
+PHONE_WORDS = (
+    "tel", "tél", "phone", "call", "fax", "mobil", "móvil", "cell", "whatsapp", "sms", "hotline",
+    "fon", "handy", "ruf", "anruf", "appel", "portable", "llam",
+)
+_AFTER_WORD = rf"(?=[(\d])(?<=(?<!\p{{L}})(?iu:{'|'.join(PHONE_WORDS)})[^\n@]{{0,24}})"
+_NATIONAL = rf"{_AFTER_WORD}(?:{_SPACED}|{_TRUNK})"
 _GROUPS = (
     r"\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?!\d)(?:\k<gap>\d{1,4}(?![ ./-]?\d|[\p{L}@]))?"
     r"|\d{4}\k<gap>\d{4}\k<gap>\d{1,3}|\d{4}\k<gap>\d{5}|\d{5}\k<gap>\d{6}|\d{6}\k<gap>\d{4,5})|\d{6}[ -]\d{13}"
@@ -58,7 +74,24 @@ _GROUPS = (
 CARD = rf"(?<![\d.])(?:\d{{13,19}}|{_GROUPS})(?!\d)"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
-PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, SECRET, DATE, CARD, _AMERICAN, _TRUNK))
+SOCIAL = r"(?<![\p{L}\d.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\d]|[.-]\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = (
+    rf"(?<![\p{{L}}\d:.])(?=[A-Fa-f:]*\d)(?:{_HEX}(?::{_HEX}){{7}}"
+    rf"|(?=[\dA-Fa-f:]*::)(?![\dA-Fa-f:]*::[\dA-Fa-f:]*::){_HEX}(?:::?{_HEX}){{2,6}})(?![\p{{L}}\d:])"
+)
+#: Lengths of bank account numbers (IBAN) with the countries that use them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT",
+}
+ACCOUNT = (
+    r"(?<![\p{L}\d])(?:"
+    + "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in ACCOUNT_LENGTHS.items())
+    + r")(?![\p{L}\d])"
+)
+PERSONAL = "|".join((EMAIL, ADDRESS, LONG_ADDRESS, PHONE, SECRET, DATE, SOCIAL, ACCOUNT, CARD, _AMERICAN, _NATIONAL))
 
 #: Days from 1901-01-01 to 2096-12-31, as the product of the two digits of a day.
 FIRST_DAY, DAY_SHAPE = "1901-01-01", (147, 487)
@@ -98,10 +131,15 @@ def _alphabet(char: Column) -> Column:
     return found.when(char.between("A", "Z"), UPPER).otherwise(char)
 
 
+def _hex_alphabet(char: Column) -> Column:
+    found = F.when(char.between("0", "9"), DIGITS).when(char.between("a", "f"), LOWER[:6])
+    return found.when(char.between("A", "F"), UPPER[:6]).otherwise(char)
+
+
 def _characters(text: Column, key: str, kind: str, reverse: bool) -> Column:
     """Permutes letters and digits among their like; other characters stay."""
     chars = F.split(text, "")
-    of = _alphabet
+    of = _hex_alphabet if kind == "long address" else _alphabet
     if kind == "secret":
         of = lambda char: F.when(text.rlike("[A-F]"), HEX_DIGITS.upper()).otherwise(HEX_DIGITS)
     read = lambda char: _digit(F.position(char, of(char)) - 1, F.length(of(char)))
@@ -133,7 +171,7 @@ def _with_digits(text: Column, digits: Column) -> Column:
 
 
 def _phone(text: Column, key: str, reverse: bool) -> Column:
-    kept = F.regexp_extract(text, rf"^(?:{_CODE}|(?!{_AMERICAN}$)\(?0)", 0)
+    kept = F.regexp_extract(text, rf"^(?:{_CODE}|(?!(?:{_AMERICAN}|{_SPACED})$)\(?0)", 0)
     rest = F.substr(text, F.length(kept) + 1)
     return F.concat(kept, _with_digits(rest, _characters(_digits_of(rest), key, "phone", reverse)))
 
@@ -171,20 +209,64 @@ def _card(text: Column, key: str, reverse: bool) -> Column:
     return F.coalesce(F.get(F.transform(F.array(read(text)), lambda at: F.when(at.isNotNull(), walk(at))), F.lit(0)), text)
 
 
+def account_check(text: Column) -> Column:
+    """The two check digits that make a bank account number (IBAN) without spaces valid."""
+    moved = F.concat(F.substr(text, F.lit(5)), F.substr(text, F.lit(1), F.lit(2)))
+    letter = lambda char: F.ascii(char) - 55
+
+    def add(rest: Column, char: Column) -> Column:
+        return F.when(char.between("0", "9"), rest * 10 + F.ascii(char) - 48).otherwise(rest * 100 + letter(char)) % 97
+
+    rest = F.aggregate(F.split(moved, ""), F.lit(0), add)
+    return F.lpad((98 - rest * 100 % 97).cast("string"), 2, "0")
+
+
+def _account(text: Column, key: str, reverse: bool) -> Column:
+    """Permutes the digits after the check digits, if those are right, and renews them."""
+    plain = lambda value: F.replace(value, F.lit(" "), F.lit(""))
+    kept = F.length(F.regexp_extract(text, r"^..\d\d", 0))
+    rest = F.substr(text, kept + 1)
+    moved = F.concat(F.substr(text, F.lit(1), kept), _with_digits(rest, _characters(_digits_of(rest), key, "account", reverse)))
+    renew = lambda new: F.concat(F.substr(new, F.lit(1), F.lit(2)), account_check(plain(new)), F.substr(new, F.lit(5)))
+    valid = F.substr(text, F.lit(3), F.lit(2)) == account_check(plain(text))
+    return F.when(valid, F.get(F.transform(F.array(moved), renew), F.lit(0))).otherwise(text)
+
+
+def _social(text: Column, key: str, reverse: bool) -> Column:
+    """Permutes the issued numbers: areas 001 to 899 without 666, groups and serials from 1."""
+    area, group, serial = (F.split_part(text, F.lit("-"), F.lit(k)).cast("int") for k in (1, 2, 3))
+    parts = F.array(_digit(area - F.when(area > 666, 2).otherwise(1), 898), _digit(group - 1, 99), _digit(serial - 1, 9999))
+
+    def show(new: Column) -> Column:
+        area = new[0]["v"] + F.when(new[0]["v"] >= 665, 2).otherwise(1)
+        return F.format_string("%03d-%02d-%04d", area, new[1]["v"] + 1, new[2]["v"] + 1)
+
+    return F.get(F.transform(F.array(feistel(parts, key, "social", reverse)), show), F.lit(0))
+
+
 def _address(text: Column, key: str, reverse: bool) -> Column:
     parts = F.transform(F.split(text, r"\."), lambda part: _digit(part, 256))
     return F.array_join(F.transform(feistel(parts, key, "address", reverse), lambda d: d["v"].cast("string")), ".")
 
 
 def _date(text: Column, key: str, reverse: bool) -> Column:
+    """Permutes the days of all years; a date with the day before a slash is moved until its day is above 12 again."""
     at = lambda first, size: F.substring(text, first, size)
-    iso = F.when(text.contains("."), F.concat_ws("-", at(7, 4), at(4, 2), at(1, 2)))
+    day_first = text.contains("/") & (at(1, 2) > "12")
+    iso = F.when(text.contains(".") | day_first, F.concat_ws("-", at(7, 4), at(4, 2), at(1, 2)))
     iso = iso.when(text.contains("/"), F.concat_ws("-", at(7, 4), at(1, 2), at(4, 2))).otherwise(text)
-    day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    parts = F.array(_digit(F.floor(day / DAY_SHAPE[1]), DAY_SHAPE[0]), _digit(day % DAY_SHAPE[1], DAY_SHAPE[1]))
-    number = F.aggregate(feistel(parts, key, "date", reverse), F.lit(0).cast("long"), lambda n, d: n * DAY_SHAPE[1] + d["v"])
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
-    shown = F.when(text.contains("."), F.date_format(moved, "dd.MM.yyyy"))
+    start = F.lit(FIRST_DAY).cast("date")
+    day = F.datediff(iso.try_cast("date"), start)
+
+    def move(number: Column) -> Column:
+        parts = F.array(_digit(F.floor(number / DAY_SHAPE[1]), DAY_SHAPE[0]), _digit(number % DAY_SHAPE[1], DAY_SHAPE[1]))
+        return F.aggregate(feistel(parts, key, "date", reverse), F.lit(0).cast("long"), lambda n, d: n * DAY_SHAPE[1] + d["v"]).cast("int")
+
+    turns = F.when(day_first, F.sequence(F.lit(1), F.lit(60))).otherwise(F.array(F.lit(1)))
+    again = lambda number, turn: (turn == 1) | (F.day(F.date_add(start, number)) <= 12)
+    number = F.aggregate(turns, day, lambda number, turn: F.when(again(number, turn), move(number)).otherwise(number))
+    moved = F.date_add(start, number)
+    shown = F.when(text.contains("."), F.date_format(moved, "dd.MM.yyyy")).when(day_first, F.date_format(moved, "dd/MM/yyyy"))
     shown = shown.when(text.contains("/"), F.date_format(moved, "MM/dd/yyyy")).otherwise(F.date_format(moved, "yyyy-MM-dd"))
     return F.when(day.between(0, DAY_SHAPE[0] * DAY_SHAPE[1] - 1), shown).otherwise(text)
 
@@ -195,6 +277,9 @@ def _pseudonym(value: Column, key: str, reverse: bool) -> Column:
     found = found.when(value.startswith("+"), _phone(value, key, reverse))
     found = found.when(value.rlike(rf"^{DATE}$"), _date(value, key, reverse))
     found = found.when(value.rlike(rf"^{ADDRESS}$"), _address(value, key, reverse))
+    found = found.when(value.rlike(rf"^{LONG_ADDRESS}$"), _characters(value, key, "long address", reverse))
+    found = found.when(value.rlike(rf"^{SOCIAL}$"), _social(value, key, reverse))
+    found = found.when(value.rlike(rf"^{ACCOUNT}$"), _account(value, key, reverse))
     found = found.when(F.length(value) >= 32, _characters(value, key, "secret", reverse))
     found = found.when(value.rlike(rf"^{CARD}$"), _card(value, key, reverse))
     return found.otherwise(_phone(value, key, reverse))
@@ -209,7 +294,17 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text", reverse: bool
     return docs.withColumn(column, F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL), joined).otherwise(text))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key in ``spark.linkrank.pseudonymKey``.
+
+    Without one, a random key is set for the rest of the session: nobody can turn
+    its pseudonyms back later, and other sessions give other pseudonyms.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def pseudonymized_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All ``documents`` with pseudonyms, under the key in ``spark.linkrank.pseudonymKey``."""
-    key = spark.conf.get(KEY_SETTING, "trial key")
-    return pseudonymize(load_table(spark, table_dir, "documents"), key)
+    """All ``documents`` with pseudonyms, under the session's key."""
+    return pseudonymize(load_table(spark, table_dir, "documents"), session_key(spark))

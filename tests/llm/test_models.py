@@ -111,9 +111,11 @@ def test_pseudonyms_of_grouped_cards_and_other_telephone_forms(spark):
     # Numbers made up for this test; the cards have valid check digits.
     cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "3056 930902 5904", "6304 0000 0000 0000 000"]
     phones = ["(415) 555-2671", "415-555-2671", "415.555.2671", "+14155552671", "+1 415 555 2671", "+49 151 12345678", "+33 1 23 45 67 89"]
-    phones += ["+44 20 7946 0958", "+49 (0)30 1234567", "0151 12345678", "030/1234567", "01 23 45 67 89", "0612345678"]
+    phones += ["+44 20 7946 0958", "+49 (0)30 1234567"]
+    phones += ["Tel. 0151 12345678", "Telefon: 030/1234567", "appelez le 01 23 45 67 89", "handy 0612345678", "call us on 415 555 2671"]
     around = ["4111 1111 1111 1111 123", "4111 1111 1111 1111 5500 0000 0000 0004", "2026 4111 1111 1111 1111", "4111111111111111 12"]
     kept = ["4111 1111 1111 1112", "1 234 567", "1,234,567.89", "0.5 1234567", "2026 2027 2028", "10:30 - 12:45"]
+    kept += ["order number 0301234567", "ISSN 0028 0836", "population 123 456 7890", "01 02 03 04 05", "recall 0301234567"]
     docs = documents(spark, [*[f"x {v}, y" for v in (*cards, *phones, *around)], *kept])
     hidden = pseudonyms.pseudonymize(docs, "secret")
     got = [r.text for r in hidden.orderBy("doc_id").collect()]
@@ -127,6 +129,43 @@ def test_pseudonyms_of_grouped_cards_and_other_telephone_forms(spark):
     assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
 
 
+def test_pseudonyms_of_accounts_identity_numbers_and_further_forms(spark):
+    # Made up for this test; the accounts have valid check digits.
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "FR14 2004 1010 0505 0001 3M02 606"]
+    others = ["123-45-6789", "899-99-9999", "2001:db8::ff00:42:8329", "FE80:0:0:0:1:2:3:4", "30/11/2026", "13/01/1999", "31/12/2000"]
+    kept = ["DE88 3704 0044 0532 0130 00", "666-45-6789", "123-00-6789", "900-45-6789", "31/31/2026", "30/02/2026", "std::abc::def", "12:30:45", "a1::b"]
+    docs = documents(spark, [*[f"x {v} BIC" for v in (*accounts, *others)], *kept])
+    hidden = pseudonyms.pseudonymize(docs, "secret")
+    got = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert got[-len(kept) :] == kept
+    form = lambda text: re.sub("[0-9]", "0", re.sub("[a-f]", "a", re.sub("[A-F]", "A", text)))
+    for value, text in zip((*accounts, *others), got):
+        assert form(text) == form(f"x {value} BIC") and value not in text, value
+    assert got[0].replace(" ", "") == got[1].replace(" ", "")
+    for text in got[: len(accounts)]:
+        plain = text[2:-4].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert all(int(text[2:4]) > 12 for text in got[len(accounts) + 4 : -len(kept)])
+    assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
+
+
+def test_many_made_up_values_turn_back(spark):
+    rng = random.Random(8)
+    day = lambda: f"{rng.randint(1, 31):02}/{rng.randint(1, 31):02}/{rng.randint(1895, 2100)}"
+    social = lambda: f"{rng.randrange(1000):03}-{rng.randrange(100):02}-{rng.randrange(10000):04}"
+    address = lambda: ":".join(f"{rng.randrange(65536):x}" for _ in range(rng.choice((3, 8)))).replace(":", "::", rng.randrange(2))
+    docs = documents(spark, [f"{rng.choice(('call', 'no'))} {rng.choice((day, social, address))()} 0{rng.randrange(10**9)}" for _ in range(3000)])
+    hidden = pseudonyms.pseudonymize(docs, "secret").cache()
+    assert pseudonyms.pseudonymize(hidden, "secret", reverse=True).exceptAll(docs).isEmpty()
+
+
+def test_each_session_without_a_key_gets_its_own(spark):
+    other = spark.newSession()
+    assert pseudonyms.session_key(spark) == pseudonyms.session_key(spark) != pseudonyms.session_key(other)
+    none = documents(spark, ["x"]).where(F.lit(False))
+    assert pseudonyms.pseudonymize(none, "secret").count() == 0
+
+
 def test_ambiguous_groups_of_digits_turn_back(spark):
     # Random rows of groups made up for this test; many can be read as a card in several ways.
     rng = random.Random(5)
