@@ -17,7 +17,7 @@ from linkrank.llm.decontamination import remove_passages
 from linkrank.llm.languages import keep_known_languages
 from linkrank.llm.near_duplicates import near_duplicate_components
 from linkrank.llm.packing import pack_documents
-from linkrank.llm.pseudonyms import KEY_SETTING, pseudonymize
+from linkrank.llm.pseudonyms import pseudonymize, session_key
 from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> D
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Replaces personal numbers, addresses and dates by pseudonyms."""
-    return pseudonymize(docs, spark.conf.get(KEY_SETTING, "trial key"))
+    return pseudonymize(docs, session_key(spark))
 
 
 def packed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
