@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.markup import namespace_prefix
 from linkrank.operators import hubs, related
 from linkrank.operators.clicks import click_distances
+from linkrank.operators.cores import core_numbers
 from linkrank.operators.graph import link_summary
 from linkrank.operators.links import known_links, page_titles
+from linkrank.operators.mutual import mutual_groups
 from linkrank.operators.ordering import ranked_positions
 from linkrank.operators.rank import DAMPING, damped, prepare_rank_graph
 from linkrank.operators.rank_vectors import iterate_vectors
+from linkrank.operators.reach import estimated_reach
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, SIG12, TEN_STEP_RANKS_CTES, rank_steps_cte
 from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
@@ -67,6 +70,39 @@ def portal_click_distance(spark: SparkSession, table_dir: str) -> DataFrame:
     return pages.join(reached, "title", "left").select("title", "clicks", F.col("start").alias("portal"))
 
 
+def reach_within_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """About how many pages lie within three clicks of every page, itself included: ``title, reach``."""
+    summary = _summary(spark, table_dir)
+    return estimated_reach(known_links(summary), page_titles(summary), clicks=3)
+
+
+def densely_linked_core(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How deep every page lies in the densely linked core: ``title, core``; 0 for pages without neighbours."""
+    summary = _summary(spark, table_dir)
+    return core_numbers(known_links(summary), page_titles(summary))
+
+
+def mutually_reachable_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of pages that readers can click between in both directions: ``title, component, pages``."""
+    summary = _summary(spark, table_dir)
+    return mutual_groups(known_links(summary), page_titles(summary))
+
+
+MUTUALLY_REACHABLE_PAGES_SQL = (
+    "WITH RECURSIVE "
+    + PARSED_LINES_CTE
+    + KNOWN_LINKS_CTE
+    + """,
+leads AS (
+  SELECT title AS src, title AS dst FROM pages
+  UNION
+  SELECT l.src, k.dst FROM leads l JOIN known k ON k.src = l.dst
+)
+SELECT a.src AS title, min(a.dst) AS component, count(*) AS pages
+FROM leads a JOIN leads b ON b.src = a.dst AND b.dst = a.src GROUP BY a.src"""
+)
+
+
 def hubs_and_authorities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every page's score as an authority and as a hub after ten rounds: ``title, authority, hub``."""
     summary = _summary(spark, table_dir)
