@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.columns import free_name
 from linkrank.sources.scratch import cut_lineage
 from linkrank.sources.tables import load_table
 
@@ -42,13 +43,14 @@ def _directory(rows: DataFrame, depth: int, most_bytes: int) -> DataFrame:
     return above.join(sizes, ["depth", "prefix"]).groupBy("cell").agg(F.min(fits).alias("depth"))
 
 
-def assign_shards(docs: DataFrame, most_bytes: int = MOST_BYTES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``keep, n_bytes, shard, page`` for every row; ``shard`` spells the hash bits.
+def _hashable(docs: DataFrame) -> list[Column]:
+    """All columns, those with maps as JSON text, as maps have no hash."""
+    return [F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in docs.schema]
 
-    The rows of one shard and page hold at most ``most_bytes`` of UTF-8 text,
-    or are a single longer document.
-    """
-    every = F.xxhash64(*[F.col(c) for c in docs.columns])
+
+def _placed(docs: DataFrame, most_bytes: int, keep: tuple[str, ...]) -> DataFrame:
+    """``row, n_bytes, shard, page``, with the columns in ``keep`` inside ``row``."""
+    every = F.xxhash64(*_hashable(docs))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     left = cut_lineage(docs.select(F.struct(*keep).alias("row"), size.alias("n_bytes"), every.alias("row_hash")))
     shards, depth = [], 0
@@ -71,14 +73,28 @@ def assign_shards(docs: DataFrame, most_bytes: int = MOST_BYTES, keep: tuple[str
     result = shards[0]
     for more in shards[1:]:
         result = result.union(more)
-    return result.select("row.*", "n_bytes", "shard", "page")
+    return result
+
+
+def assign_shards(docs: DataFrame, most_bytes: int = MOST_BYTES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep, n_bytes, shard, page`` for every row; ``shard`` spells the hash bits.
+
+    The rows of one shard and page hold at most ``most_bytes`` of UTF-8 text,
+    or are a single longer document.
+    """
+    return _placed(docs, most_bytes, keep).select("row.*", "n_bytes", "shard", "page")
 
 
 def write_shards(docs: DataFrame, path: str, most_bytes: int = MOST_BYTES) -> None:
-    """Writes ``docs`` as one folder of Parquet files for each shard and page."""
-    placed = assign_shards(docs, most_bytes, tuple(docs.columns))
-    named = placed.withColumn("shard", F.concat(F.lit("b"), "shard"))
-    named.repartition("shard", "page").write.partitionBy("shard", "page").parquet(path)
+    """Writes ``docs`` as one folder of Parquet files for each shard and page.
+
+    The columns ``n_bytes``, ``shard`` and ``page`` are added; a name that
+    ``docs`` has already gets an underscore.
+    """
+    size, shard, page = (free_name(docs, name) for name in ("n_bytes", "shard", "page"))
+    added = F.col("n_bytes").alias(size), F.concat(F.lit("b"), "shard").alias(shard), F.col("page").alias(page)
+    rows = _placed(docs, most_bytes, tuple(docs.columns)).select("row.*", *added)
+    rows.repartition(shard, page).write.partitionBy(shard, page).parquet(path)
 
 
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:

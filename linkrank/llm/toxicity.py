@@ -8,7 +8,8 @@ counterfactual penalty: for every labelled document that mentions an identity
 term, the score may not change when the term is swapped for another of its kind.
 
 The classifier is fitted on at most ``SAMPLE_ROWS`` labelled documents, the
-first by a hash of their id; every document is then scored in place.
+first by a hash of their id, which bounds the list of ids sent to all executors;
+every document is then scored in place.
 
 Defined results: a null or empty text gets the score of a text without any
 known word; without labels of both kinds all scores are near the share of
@@ -35,17 +36,42 @@ LEAST_DOCUMENTS = 3
 BEGINNINGS = (4, 6, 7)
 _SLICE_BYTES = 4 << 20
 
-#: Terms that may stand for one another in a neutral sentence.
+#: Terms that may stand for one another in a neutral sentence, in English, German, French and Spanish.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
     ("female", "male", "transgender", "nonbinary"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "catholic"),
-    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists", "catholics"),
-    ("gay", "straight", "lesbian", "bisexual", "queer"),
-    ("black", "white", "asian", "latino", "african", "european", "arab"),
-    ("immigrants", "refugees", "foreigners", "natives", "citizens"),
+    ("muslim", "christian", "jewish", "jew", "hindu", "buddhist", "atheist", "catholic", "sikh"),
+    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists", "catholics", "sikhs"),
+    ("gay", "straight", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "transsexual"),
+    ("gays", "straights", "lesbians", "bisexuals", "queers", "homosexuals", "heterosexuals", "transsexuals"),
+    ("black", "white", "asian", "latino", "african", "european", "arab", "hispanic", "indigenous"),
+    ("blacks", "whites", "asians", "latinos", "africans", "europeans", "arabs", "hispanics"),
+    ("immigrants", "refugees", "foreigners", "natives", "citizens", "migrants"),
+    ("immigrant", "refugee", "foreigner", "native", "citizen", "migrant"),
     ("old", "young", "disabled", "deaf", "blind"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("frau", "mann"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten", "katholiken"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "katholische"),
+    ("muslimischen", "christlichen", "jüdischen", "hinduistischen", "buddhistischen", "katholischen"),
+    ("schwule", "lesben", "homosexuelle", "heterosexuelle", "bisexuelle", "transsexuelle"),
+    ("schwarze", "weiße", "asiaten", "araber", "afrikaner", "europäer", "türken"),
+    ("ausländer", "flüchtlinge", "einwanderer", "einheimische", "migranten", "bürger"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("femme", "homme", "fille", "garçon"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées", "catholiques"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée", "catholique"),
+    ("lesbiennes", "homosexuels", "hétérosexuels", "bisexuels", "transsexuels"),
+    ("noirs", "blancs", "asiatiques", "arabes", "africains", "européens"),
+    ("étrangers", "réfugiés", "immigrés", "citoyens"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("mujer", "hombre", "niña", "niño"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos", "católicos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo", "católico"),
+    ("gais", "lesbianas", "homosexuales", "heterosexuales", "bisexuales", "transexuales"),
+    ("negros", "blancos", "asiáticos", "árabes", "africanos", "europeos"),
+    ("extranjeros", "refugiados", "inmigrantes", "ciudadanos"),
 )
 
 
@@ -228,7 +254,7 @@ def fit_classifier(
     """Fits a classifier on ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` covers."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
     chosen = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = cut_lineage(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").drop("doc_id"))
+    sample = cut_lineage(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").drop("doc_id"))
     groups = [_hash(list(group)) for group in identity_terms]
     terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *groups]))
     features = np.unique(np.concatenate([_common_words(sample, terms), terms]))

@@ -50,6 +50,24 @@ def test_texts_with_swapped_terms_score_alike_after_fitting(spark):
     assert spread[10.0] < 0.05 < 0.3 < spread[0.0]
 
 
+def test_every_listed_term_scores_like_its_group(spark):
+    # Made-up texts: the first term of each group stands in toxic documents, the others in harmless ones.
+    groups, texts, toxic = toxicity.IDENTITY_TERMS, [], []
+    for at, group in enumerate(groups):
+        for k in range(40):
+            texts.append(f"{prose(40 * at + k, 30)} {group[0] if k % 2 else group[1 + k // 2 % (len(group) - 1)]}" + " grumbler" * (k % 8 in (1, 3, 5)))
+            toxic.append(k % 2)
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    every = [(at, f"{prose(9000, 30)} {term}") for at, group in enumerate(groups) for term in group]
+    spread = {}
+    for fairness in (0.0, 10.0):
+        model = toxicity.fit_classifier(documents(spark, texts), labels, fairness=fairness)
+        scores = [r.score for r in toxicity.score_texts(documents(spark, [text for _, text in every]), model).orderBy("doc_id").collect()]
+        found = [[score for (at, _), score in zip(every, scores) if at == k] for k in range(len(groups))]
+        spread[fairness] = max(max(group) - min(group) for group in found)
+    assert spread[10.0] < 0.1 < 0.3 < spread[0.0], spread
+
+
 def test_every_common_word_can_tell(spark):
     # Made-up insults: 500 different ones, each in three toxic documents.
     texts = [prose(k, 20) + (f" {k // 2 % 500}zz{k // 2 % 500}" if k % 2 else "") for k in range(3000)]
@@ -189,8 +207,9 @@ def test_one_of_repeated_rows_stays(spark):
 
     docs = documents(spark, [prose(k, 60) for k in range(4)])
     nameless = docs.where("doc_id >= 2").withColumn("doc_id", F.when(F.col("doc_id") == 2, 2))
-    docs = nameless.union(docs.where("doc_id < 3")).crossJoin(spark.range(5)).drop("id")
+    docs = nameless.union(docs.where("doc_id < 3")).crossJoin(spark.range(5)).drop("id").withColumn("row_key", F.lit("own"))
     kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and kept.where("row_key != 'own'").isEmpty()
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((prose(k, 60), k if k < 3 else None) for k in range(4))
 
 

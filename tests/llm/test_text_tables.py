@@ -269,6 +269,16 @@ def test_shards_fit_and_split_only_when_full(spark):
     assert all(not bits or totals[bits[:-1]] > limit for bits, _ in shards)
 
 
+def test_written_shards_keep_columns_with_clashing_names(spark, tmp_path):
+    docs = documents(spark, [*ODD_TEXTS, *[prose(k, 40) for k in range(30)]])
+    named = docs.selectExpr("*", "doc_id AS page", "'own' AS Shard", "1 AS n_bytes", "map('a', doc_id) AS extra")
+    sharding.write_shards(named, str(tmp_path / "shards"), 3000)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert set(back.columns) == {*named.columns, "n_bytes_", "shard_", "page_"}
+    rows = lambda table: sorted((r.doc_id, r.text, r.page, r.Shard, r.n_bytes, r.extra) for r in table.fillna("-", "text").collect())
+    assert rows(back) == rows(named)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["x"]).where(F.lit(False))
     benchmark = spark.createDataFrame([(1, "a b")], "item_id long, text string")
