@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.columns import free_name
 from linkrank.llm.decontamination import remove_passages
 from linkrank.llm.languages import keep_known_languages
 from linkrank.llm.near_duplicates import near_duplicate_components
@@ -33,11 +34,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
     Rows are told apart by a key of their own, as copies may share a doc_id or
     have none. It is saved with them, so that every later read sees the same keys.
     """
-    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    found = near_duplicate_components(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
-    return rows.join(groups.groupBy("component_id").agg(first), "row_key", "left_semi").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    rows = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()))
+    found = near_duplicate_components(rows.select(F.col(key).alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias(key), "component_id").join(rows.select(key, F.col("doc_id").alias("id")), key)
+    first = F.min(F.struct(F.col("id").isNull(), "id", key))[key].alias(key)
+    return rows.join(groups.groupBy("component_id").agg(first), key, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
