@@ -200,3 +200,12 @@ def test_salted_step_moves_only_shares_and_sums(spark, hand):
     assert len(moves) == 2
     assert moves[0].startswith("hashpartitioning(dst") and moves[1].startswith("hashpartitioning(src")
     salted.release()
+
+
+def test_several_steps_run_on_numbers_without_lost_links(spark, hand):
+    _, graph = hand
+    numbered, names = graph.numbered()
+    assert names.count() == len(HAND_GRAPH_OUTLINKS)
+    assert dict(numbered.edges.dtypes)["dst"] == dict(numbered.pages.dtypes)["title"] == "bigint"
+    inner = {(s, t) for s, targets in HAND_GRAPH_OUTLINKS.items() for t in targets if t in HAND_GRAPH_OUTLINKS}
+    assert numbered.edges.count() == len(inner)
