@@ -11,7 +11,8 @@ import math
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import (
@@ -23,6 +24,7 @@ from linkrank.operators.rank import (
     iterate_ranks,
     rank_step,
     save_state,
+    with_titles,
 )
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, TEN_STEP_RANKS_CTES, rank_steps_cte
 from linkrank.operators.walks import random_walk_ranks
@@ -141,34 +143,62 @@ def steps_to_fixed_point(pages: int, tolerance: float, damping: float = DAMPING)
     return math.ceil(math.log(max(pages, 1) / (tolerance * (1.0 - damping))) / -math.log(damping))
 
 
-def fixed_point(graph: RankGraph, tolerance: float = 1e-7, check_every: int = 6) -> DataFrame:
-    """Ranks until the update stops changing them: the step's fixed point.
+def _best_mix(products: list[list[float]]) -> list[float]:
+    """Weights with sum one for which the mixed changes are smallest, from the changes' products with one another."""
+    sizes = np.sqrt(np.diag(products))
+    scaled = np.array(products) / np.outer(sizes, sizes) + 1e-15 * np.eye(len(sizes))
+    weights = np.linalg.lstsq(scaled, 1.0 / sizes, rcond=None)[0] / sizes
+    return (weights / weights.sum()).tolist()
 
-    ``k`` steps of the update form a contraction with factor ``d^k`` in the
-    L1 norm, so after a round of ``k = check_every`` steps the distance to
-    the fixed point is at most ``d^k / (1 - d^k)`` times the L1 change over
-    the round. Iteration stops once that bound is below ``tolerance`` times
-    the smallest possible rank ``1 - d``, which makes every page's rank
-    correct to that relative tolerance. Over very many pages rounding can keep
-    the sum of changes above the bound; the number of steps after which any
-    start lies within it follows from the page count, and ends the loop too.
-    The check compares two saved states, which are partitioned alike, so it
-    adds no shuffle.
+
+def settled_ranks(graph: RankGraph, tolerance: float = 1e-7, round_steps: int = 3, mixed: int = 4) -> DataFrame:
+    """``title, rank, residual`` at the step's fixed point; ``residual`` is what one more step adds.
+
+    Ranks are within ``tolerance`` of the fixed point, relative to it, once a
+    round changes no page by more than ``tolerance * (1 - d)``: a step is linear,
+    and the same sum over ``1 - d`` is the rank itself. This holds for any number
+    of pages.
+
+    Where pages link in circles, plain steps take long to settle. Every round
+    therefore starts from a mix of what the last ``mixed`` rounds came to. The
+    mix has the same mix of their changes, so the weights that make it smallest
+    follow from the sums of products of the changes; only these few sums reach
+    the driver. Should rounding keep changes above the bound, the number of
+    plain steps that suffices from any start ends the loop.
     """
-    ranks = save_state(initial_ranks(graph, graph.total_lines))
-    factor = DAMPING**check_every
-    bound = tolerance * (1.0 - DAMPING) * (1.0 - factor) / factor
-    done, enough = 0, steps_to_fixed_point(graph.pages.count(), tolerance)
-    while done < enough:
-        nxt = iterate_ranks(graph, ranks, check_every)
-        done += check_every
-        change = nxt.join(ranks.withColumnRenamed("rank", "before"), "title").agg(
-            F.sum(F.abs(F.col("rank") - F.col("before")))
-        ).first()[0]
-        ranks = nxt
-        if change is None or change <= bound:
+    numbered, names = graph.numbered()
+    start = initial_ranks(numbered, graph.total_lines)
+    none = F.array().cast("array<double>")
+    state = start.select("title", F.array("rank").alias("ranks"), none.alias("changes"))
+    done, enough, weights = 0, steps_to_fixed_point(numbered.pages.count(), tolerance), [1.0]
+    while True:
+        mix = reduce(Column.__add__, [F.lit(w) * F.get("ranks", F.lit(k)) for k, w in enumerate(weights)])
+        ranks = state.select("title", mix.alias("rank"))
+        for _ in range(round_steps):
+            ranks = rank_step(numbered, ranks)
+        newest = lambda value, name: F.slice(F.concat(F.array(value), name), 1, mixed).alias(name)
+        earlier = state.select("title", mix.alias("before"), "ranks", "changes").hint("merge")
+        state = save_state(
+            ranks.join(earlier, "title").select("title", newest(F.col("rank"), "ranks"), newest(F.col("rank") - F.col("before"), "changes"))
+        )
+        done += round_steps
+        kept = range(min(done // round_steps, mixed))
+        change = [F.get("changes", F.lit(k)) for k in kept]
+        pairs = [(a, b) for a in kept for b in kept if a <= b]
+        found = state.agg(F.max(F.abs(change[0])), *[F.sum(change[a] * change[b]) for a, b in pairs]).first()
+        if found[0] is None or found[0] <= tolerance * (1.0 - DAMPING) or done >= enough:
             break
-    return ranks
+        products = dict(zip(pairs, found[1:]))
+        weights = _best_mix([[products[min(a, b), max(a, b)] for b in kept] for a in kept])
+    last = state.select("title", F.get("ranks", F.lit(0)).alias("rank"))
+    following = rank_step(numbered, last).withColumnRenamed("rank", "next")
+    settled = last.join(following.hint("merge"), "title").select("title", "rank", (F.col("next") - F.col("rank")).alias("residual"))
+    return save_state(with_titles(settled, names))
+
+
+def fixed_point(graph: RankGraph, tolerance: float = 1e-7) -> DataFrame:
+    """Ranks until the update stops changing them: the step's fixed point (see ``settled_ranks``)."""
+    return settled_ranks(graph, tolerance).select("title", (F.col("rank") + F.col("residual")).alias("rank"))
 
 
 def rank_until_converged(spark: SparkSession, table_dir: str) -> DataFrame:

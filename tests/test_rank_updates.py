@@ -54,3 +54,15 @@ def test_the_edit_feed_updates_ranks_to_those_of_the_merged_corpus(spark, sf_sma
     graph.release()
     latest.unpersist()
     assert got == pytest.approx(expected, rel=1e-6)
+
+
+def test_ranks_of_pages_that_link_in_circles_settle_in_few_steps(spark, monkeypatch):
+    steps, step = [], rank_reports.rank_step
+    monkeypatch.setattr(rank_reports, "rank_step", lambda *args: steps.append(1) or step(*args))
+    graph = random_graph(20, 40, seed=3) | {"Left": ["Right"], "Right": ["Left"], "In": ["Left"]}
+    linked = prepare_rank_graph(link_summary(corpus(spark, graph)))
+    rows = rank_reports.settled_ranks(linked).collect()
+    linked.release()
+    assert {r.title: r.rank for r in rows} == pytest.approx(exact_ranks(graph), rel=1e-6)
+    # Plain steps shrink the distance by 0.85 each, so they need about a hundred.
+    assert len(steps) < 60 and max(abs(r.residual) for r in rows) < 1e-7
