@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from linkrank.operators.edits import bad_edits, latest_versions, link_changes, merge_summary, unique_edits
 from linkrank.operators.graph import build_link_graph, link_summary
 from linkrank.operators.rank import prepare_rank_graph
-from linkrank.operators.rank_updates import update_ranks, with_residuals
+from linkrank.operators.rank_updates import update_ranks
 from linkrank.plans.corpus_sql import PARSED_LINES_CTE, START_RANKS_CTE, rank_steps_cte
-from linkrank.plans.rank_reports import fixed_point
+from linkrank.plans.rank_reports import settled_ranks
 from linkrank.plans.ranking import rank_summary_job
 from linkrank.sources.scratch import cut_lineage, fresh_folder
 from linkrank.sources.stages import GRAPH_SCHEMA, load_latest, load_stage, save_stage, save_version
@@ -173,7 +173,7 @@ def rank_delta_update(spark: SparkSession, table_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "rank-update")
     dump = cut_lineage(link_summary(load_table(spark, table_dir, "dump_lines").select("line_id", "value"), id_col="line_id"))
     graph = prepare_rank_graph(dump)
-    save_stage(with_residuals(graph, fixed_point(graph)), f"{folder}/before")
+    save_stage(settled_ranks(graph), f"{folder}/before")
     graph.release()
     latest = cut_lineage(latest_versions(_edits(spark, table_dir)))
     fresh = link_summary(latest.where(F.col("kind") != F.lit("delete")).select("value"))
