@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank import ITERATIONS, RankGraph, page_shares, save_state
+from linkrank.operators.links import laid_out
+from linkrank.operators.rank import ITERATIONS, RankGraph, page_shares, save_state, with_titles
 
 _SAVE_EVERY = 3
 
@@ -24,6 +25,7 @@ def numbers(values: list[Column]) -> Column:
 
 def iterate_vectors(
     graph: RankGraph,
+    marks: dict[str, Column],
     start: list[Column],
     update: Callable[[list[Column]], list[Column]],
     iterations: int = ITERATIONS,
@@ -31,16 +33,21 @@ def iterate_vectors(
     """``title, rank``: every page's numbers after some steps.
 
     ``start`` gives a page's first numbers and ``update`` its next ones from the
-    shares that arrived; both may use ``title``.
+    shares that arrived. Both may use the columns in ``marks``, which are worked
+    out once from every page's ``title``.
     """
     width = range(len(start))
-    state = graph.pages.select("title", numbers(start).alias("rank"))
+    numbered, names = graph.numbered()
+    pages = laid_out(names.select(F.col("id").alias("title"), *[c.alias(name) for name, c in marks.items()]), "title")
+    state = pages.select("title", numbers(start).alias("rank"))
     split = F.transform("rank", lambda r: r / F.col("out_degree"))
     for step in range(1, iterations + 1):
-        sent = graph.edges.join(page_shares(graph, state, split).hint("merge"), graph.edge_keys)
+        sent = numbered.edges.join(page_shares(numbered, state, split).hint("merge"), numbered.edge_keys)
         inbound = sent.groupBy(F.col("dst").alias("title")).agg(*[F.sum(F.col("n") * F.get("share", F.lit(k))).alias(f"in{k}") for k in width])
         arrived = [F.coalesce(f"in{k}", F.lit(0.0)) for k in width]
-        state = graph.pages.select("title").join(inbound.hint("merge"), "title", "left").select("title", numbers(update(arrived)).alias("rank"))
-        if step % _SAVE_EVERY == 0 or step == iterations:
+        state = pages.join(inbound.hint("merge"), "title", "left").select("title", numbers(update(arrived)).alias("rank"))
+        if step % _SAVE_EVERY == 0 and step < iterations:
             state = save_state(state)
+    state = save_state(with_titles(state, names))
+    pages.unpersist()
     return state

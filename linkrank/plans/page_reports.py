@@ -147,9 +147,10 @@ def rank_by_origin(summary: DataFrame, namespaces: DataFrame) -> DataFrame:
     for name, ns_id in known.items():
         own = F.when(prefix == name, F.lit(ns_id)).otherwise(own)
     graph = prepare_rank_graph(summary)
-    belongs = [F.when(own == ns_id, 1.0).otherwise(0.0) for ns_id in ids]
+    belongs = [F.when(F.col("own") == ns_id, 1.0).otherwise(0.0) for ns_id in ids]
     parts = iterate_vectors(
         graph,
+        {"own": own},
         [b / F.lit(float(graph.total_lines or 1)) for b in belongs],
         lambda arrived: [F.lit(1.0 - DAMPING) * b + F.lit(DAMPING) * a for a, b in zip(arrived, belongs)],
     )
@@ -205,9 +206,10 @@ def rank_without_busiest(summary: DataFrame) -> DataFrame:
     hub, hub_lines = (found["title"], found["lines"]) if found else ("", 0)
     graph = prepare_rank_graph(summary)
     start = lambda lines: F.lit(1.0 / lines if lines else 0.0)
-    left = lambda rank: F.when(F.col("title") == hub, 0.0).otherwise(rank)
+    left = lambda rank: F.when(F.col("removed"), 0.0).otherwise(rank)
     ranks = iterate_vectors(
         graph,
+        {"removed": F.col("title") == hub},
         [start(graph.total_lines), left(start(graph.total_lines - hub_lines))],
         lambda arrived: [damped(arrived[0]), left(damped(arrived[1]))],
     )
