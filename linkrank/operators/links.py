@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import page_links
+from linkrank.operators.ordering import number_rows
 from linkrank.operators.rank import shuffle_partitions
+from linkrank.sources.scratch import cut_lineage
 
 
 def page_titles(summary: DataFrame) -> DataFrame:
@@ -30,3 +32,14 @@ def laid_out(rows: DataFrame, key: str) -> DataFrame:
     kept = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key).persist()
     kept.count()
     return kept
+
+
+def numbered_links(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct ``src, dst`` with numbers for titles, and ``title, id`` of all ``pages``; numbers follow the order of titles.
+
+    Jobs that send values along links many times move far less with numbers.
+    """
+    names = cut_lineage(number_rows(pages.select("title"), [F.col("title").asc()], "id").select("title", F.col("id").cast("long")))
+    end = lambda name: names.select(F.col("title").alias(name), F.col("id").alias(f"{name}_id"))
+    ends = links.select("src", "dst").distinct().join(end("src"), "src").join(end("dst"), "dst")
+    return cut_lineage(ends.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))), names

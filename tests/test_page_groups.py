@@ -7,9 +7,10 @@ import math
 import pytest
 from graphs import corpus, known, random_graph
 
+from linkrank.operators import cores
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.graph import link_summary
-from linkrank.operators.links import known_links, page_titles
+from linkrank.operators.links import known_links, numbered_links, page_titles
 from linkrank.operators.mutual import mutual_groups
 from linkrank.operators.reach import estimated_reach
 
@@ -81,3 +82,17 @@ def test_graphs_without_links_between_pages(spark):
     assert sorted(map(tuple, mutual_groups(links, pages).collect())) == [("A", "A", 1), ("B", "B", 1)]
     assert sorted(map(tuple, core_numbers(links, pages).collect())) == [("A", 0), ("B", 0)]
     assert sorted(map(tuple, estimated_reach(links, pages, 3).collect())) == [("A", 1), ("B", 1)]
+
+
+def test_core_rounds_send_no_table_to_every_task(spark, monkeypatch):
+    plans, save = [], cores.save_state
+    monkeypatch.setattr(cores, "save_state", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or save(rows))
+    links, pages = tables(spark, {"A": ["B", "C"], "B": ["C"], "C": ["D"], "D": []})
+    assert {r.title: r.core for r in core_numbers(links, pages).collect()} == {"A": 2, "B": 2, "C": 2, "D": 1}
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_links_and_groups_use_numbers_in_the_order_of_titles(spark):
+    links, names = numbered_links(*tables(spark, {"b": ["a", "B"], "a": ["b", "Missing"], "B": []}))
+    assert sorted(map(tuple, names.collect())) == [("B", 1), ("a", 2), ("b", 3)]
+    assert sorted(map(tuple, links.collect())) == [(2, 3), (3, 1), (3, 2)]
