@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from graphs import corpus, known, random_graph
+from pyspark.sql import functions as F
 
+from linkrank.operators import related
 from linkrank.operators.clicks import click_distances
 from linkrank.operators.graph import link_summary
 from linkrank.operators.hubs import hubs_and_authorities
@@ -114,3 +118,15 @@ def test_sensitivity_equals_two_full_rankings(spark):
         if t != "P009":
             assert (r.rank_after, r.position_after) == (pytest.approx(after[t]), place(after, t))
             assert r.ratio == pytest.approx(after[t] / before[t])
+
+
+def test_pairs_of_related_pages_are_counted_where_they_are_formed(spark, monkeypatch):
+    links = spark.createDataFrame([(s, d) for s in range(3) for d in range(10, 15 + s)], "src long, dst long")
+    pages = links.groupBy(F.col("dst").alias("title")).agg(F.count("*").alias("linkers"), F.lit(0).cast("long").alias("bits"))
+    whole = related._pairs(links, pages, 10)
+    assert not re.search(r"hashpartitioning\([^)]*related", whole._jdf.queryExecution().executedPlan().toString())
+    expected = sorted(map(tuple, whole.collect()))
+    assert (10, 16, 1, 3, 1) in expected and len(expected) == 7 * 6
+    # Long lists of targets are split; the pairs stay the same.
+    monkeypatch.setattr(related, "MANY_TARGETS", 2)
+    assert sorted(map(tuple, related._pairs(links, pages, 10).collect())) == expected
