@@ -92,6 +92,13 @@ def test_core_rounds_send_no_table_to_every_task(spark, monkeypatch):
     assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
 
 
+def test_reach_through_most_linked_pages(spark):
+    graph = random_graph(60, 150, seed=5, hubs=2)
+    got = {r.title: r.reach for r in estimated_reach(*tables(spark, graph), 3, most_linked=5).collect()}
+    exact = {page: len(within(known(graph), page, 3)) for page in graph}
+    assert all(abs(got[page] - n) <= math.ceil(0.1 * n) for page, n in exact.items())
+
+
 def test_links_and_groups_use_numbers_in_the_order_of_titles(spark):
     links, names = numbered_links(*tables(spark, {"b": ["a", "B"], "a": ["b", "Missing"], "B": []}))
     assert sorted(map(tuple, names.collect())) == [("B", 1), ("a", 2), ("b", 3)]
