@@ -9,8 +9,6 @@ from linkrank.operators.links import laid_out
 from linkrank.sources.scratch import fresh_folder
 from linkrank.sources.stages import save_stage
 
-_REACHED = "title string, start string, clicks int"
-
 
 def click_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``title, start, clicks`` of every page that can be reached from the titles in ``starts``.
@@ -23,9 +21,11 @@ def click_distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     spark = links.sparkSession
     folder, clicks = fresh_folder(spark, "clicks"), 0
     followed = laid_out(links.select("src", "dst"), "src")
-    save_stage(starts.select("title", F.col("title").alias("start")), f"{folder}/clicks=0")
+    first = starts.select("title", F.col("title").alias("start"))
+    columns = first.withColumn("clicks", F.lit(0)).schema
+    save_stage(first, f"{folder}/clicks=0")
     while True:
-        reached = spark.read.schema(_REACHED).option("basePath", folder).parquet(folder)
+        reached = spark.read.schema(columns).option("basePath", folder).parquet(folder)
         last = reached.where(F.col("clicks") == clicks).select(F.col("title").alias("src"), "start")
         if last.isEmpty():
             break

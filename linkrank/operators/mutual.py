@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.clicks import click_distances
-from linkrank.operators.links import laid_out
+from linkrank.operators.links import laid_out, numbered_links
 from linkrank.sources.scratch import cut_lineage
 
 
@@ -48,7 +48,8 @@ def mutual_groups(links: DataFrame, pages: DataFrame) -> DataFrame:
     rest is searched again. Pages outside any cycle are trimmed beforehand.
     Every step is a join over links or titles; no group is brought together.
     """
-    links = _trimmed(links.where("src != dst").select("src", "dst").distinct())
+    links, names = numbered_links(links, pages)
+    links = _trimmed(links.where("src != dst"))
     found = []
     while not links.isEmpty():
         origins = cut_lineage(_first_origins(links))
@@ -63,6 +64,9 @@ def mutual_groups(links: DataFrame, pages: DataFrame) -> DataFrame:
     alone = pages.select("title", F.col("title").alias("component"), F.lit(1).cast("long").alias("pages"))
     if not found:
         return alone
-    grouped = cut_lineage(reduce(DataFrame.union, found))
+    # Numbers follow the order of titles, so the smallest number is that of the smallest title.
+    numbered = reduce(DataFrame.union, found).select(F.col("title").alias("id"), "component")
+    first = names.select(F.col("id").alias("component"), F.col("title").alias("name"))
+    grouped = cut_lineage(numbered.join(names, "id").join(first, "component").select("title", F.col("name").alias("component")))
     sizes = grouped.groupBy("component").agg(F.count("*").alias("pages"))
     return grouped.join(sizes, "component").select("title", "component", "pages").union(alone.join(grouped, "title", "left_anti"))
