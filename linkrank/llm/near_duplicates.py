@@ -12,7 +12,9 @@ linked when the shared runs make up at least ``percent`` of all their runs.
    dropped as soon as the posterior probability that its similarity reaches
    the threshold is below ``miss``. Survivors are verified on their full sets.
 4. Links join documents to components. A band shared by many documents is not
-   expanded into all pairs: its members are first compared with one hub.
+   expanded into all pairs: its members are first compared with one hub. While
+   that joins many, further turns do the same in wider bands, whose members
+   are more alike and find more of the links just above the threshold.
    Documents whose bands still hold several components are then matched on
    their rarest runs, which loses no pair of the required similarity.
 
@@ -24,6 +26,7 @@ document; a row without doc_id is kept and linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -38,6 +41,7 @@ from linkrank.sources.tables import load_table
 
 VALUES = 240
 BAND_VALUES = 6
+WIDE_BAND_VALUES = 12
 STEP = 48
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 #: 12 bits number the texts of a slice, the other 52 hold a run's hash.
@@ -104,16 +108,20 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def band_keys(sketches: DataFrame) -> DataFrame:
-    """``band, doc_id, n_shingles``: one row for each band of each signature."""
+def band_keys(sketches: DataFrame, width: int = BAND_VALUES, turn: int = 0) -> DataFrame:
+    """``band, doc_id, n_shingles``: one row for each band of ``width`` values of each signature.
+
+    Every ``turn`` but the first deals the values to the bands in another order.
+    """
+    order = np.random.default_rng(turn).permutation(VALUES) if turn else np.arange(VALUES)
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = _matrix(batch.column("signature"), "<u2", VALUES).reshape(batch.num_rows, -1, BAND_VALUES)
+            values = _matrix(batch.column("signature"), "<u2", VALUES)[:, order].reshape(batch.num_rows, -1, width)
             keys = np.tile(np.arange(values.shape[1], dtype=np.uint64), (batch.num_rows, 1))
-            for k in range(BAND_VALUES):
+            for k in range(width):
                 keys = mix((keys << np.uint64(16)) ^ (keys >> np.uint64(48)) ^ values[:, :, k])
             others = [pa.array(np.repeat(batch.column(c).to_numpy(), keys.shape[1])) for c in ("doc_id", "n_shingles")]
             yield pa.RecordBatch.from_arrays(
@@ -194,9 +202,17 @@ def _similar_size(other: str, percent: int) -> Column:
     return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
 
 
+def _placed(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``members`` with the component that each document belongs to so far."""
+    if labels is None:
+        return members.withColumn("component", F.col("doc_id"))
+    found = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def _hub_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each band's members paired with one hub of the band, another one each turn."""
-    order = F.col("component") if turn == 0 else F.xxhash64("component", F.lit(turn))
+    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
     hub = F.min(F.struct(order.alias("o"), "component", "doc_id", "n_shingles")).alias("hub")
     return (
         members.join(members.groupBy("band").agg(hub), "band")
@@ -299,39 +315,34 @@ def near_duplicate_components(
     members = cut_lineage(bands.join(shared.select("band"), "band", "left_semi"))
     ids = members.select("doc_id").distinct()
     sets = cut_lineage(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle_words))
-    signatures = classes.select("doc_id", "signature").join(ids, "doc_id", "left_semi")
+    signatures = classes.select("doc_id", "n_shingles", "signature").join(ids, "doc_id", "left_semi")
 
-    links, labels, turn, linked = None, None, 0, 0
+    labels, turn, before = None, 0, float("inf")
     while True:
-        placed = members.withColumn("component", F.col("doc_id"))
-        if labels is not None:
-            placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-        placed = cut_lineage(placed)
+        placed = cut_lineage(_placed(members, labels))
         sizes = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
         per_band = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
         total, crossing = per_band.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
         if not crossing:
             break
-        # Another hub pays only where many pairs are open and the last one linked many.
-        last = turn > 0 and (crossing <= total or linked < total / 100)
-        pairs = _crossing_pairs(placed, sets, percent) if last else _hub_pairs(placed, turn, percent)
+        # Another turn pays only where many pairs are open and the last one joined a tenth of them.
+        last = turn > 0 and (crossing <= total or crossing > 0.9 * before)
+        before = crossing
+        if last:
+            pairs = _crossing_pairs(placed, sets, percent)
+        elif turn:
+            pairs = _hub_pairs(cut_lineage(_placed(band_keys(signatures, WIDE_BAND_VALUES, turn), labels)), turn, percent)
+        else:
+            pairs = _hub_pairs(placed, turn, percent)
         found = cut_lineage(_linked(_likely(pairs, signatures, percent, miss), sets, percent))
-        linked = found.count()
-        if linked:
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
+        if not found.isEmpty():
+            known = [] if labels is None else [labels.select(F.col("node").alias("a"), F.col("component").alias("b"))]
+            labels = connected_components(reduce(DataFrame.union, known, found))
         if last:
             break
         turn += 1
 
-    if labels is None:
-        classes = classes.withColumn("component", F.col("doc_id"))
-    else:
-        classes = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
+    classes = _placed(classes, labels)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
         sketches.select("doc_id", *keys)

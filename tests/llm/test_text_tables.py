@@ -7,6 +7,7 @@ import hashlib
 import json
 import math
 import os
+import random
 import re
 import zlib
 
@@ -67,6 +68,23 @@ def test_a_passage_in_otherwise_different_texts_links_only_near_copies(spark):
     assert len({r.component_id for r in rows}) == 90
 
 
+def test_copies_near_the_threshold_join_before_pairs_are_formed(spark, monkeypatch):
+    rng, base, texts, compared = random.Random(5), prose(21, 146, 4000).split(), [], []
+    for k in range(600):
+        at = rng.sample(range(len(base)), rng.choice([1, 2, 2, 3, 3, 4]))
+        texts.append(" ".join(f"own{k}x{i}" if i in at else w for i, w in enumerate(base)))
+    likely = near_duplicates._likely
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return likely(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_likely", counted)
+    rows = near_duplicates.near_duplicate_components(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == brute_components(texts, 5, 80)
+    assert sum(compared) < math.comb(len(texts), 2) / 5
+
+
 def test_fewest_matches_rarely_drop_a_link():
     for step, least in enumerate(near_duplicates.fewest_matches(80, 1e-6), 1):
         n = step * near_duplicates.STEP
